@@ -92,8 +92,13 @@ def compacted_log(changes: DataFrame) -> DataFrame:
 
 
 def compact_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The change log compacted to its latest change per key."""
-    return compacted_log(read_table(spark, tables_dir, "lobby_stats_changes"))
+    """Write the change log compacted to its latest change per key; return the written rows."""
+    from tidemark.plans.lake import compact_log
+    from tidemark.session import fresh_run_root
+
+    changes = read_table(spark, tables_dir, "lobby_stats_changes")
+    _, written = compact_log(spark, changes, fresh_run_root(spark, "compacted"))
+    return written
 
 
 COMPACT_CHANGE_LOG_SQL = f"""
