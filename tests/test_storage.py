@@ -94,3 +94,27 @@ def test_empty_batch_writes_nothing(spark):
     assert batches.write_change_batch(df, root, "src", F.col("dtCreatedAt")) is None
     assert not [r for r in list_files(spark, root).collect() if r["path"].startswith("raw/")] if os.path.exists(
         root) else True
+
+
+def test_bucketed_versions_keep_the_layout_and_skip_the_table_shuffle(spark):
+    from tidemark.operators.merge import actions_from_changes, apply_actions
+
+    root = fresh_run_root(spark, "t-bucket")
+    rows = spark.createDataFrame([(i % 50, i % 7, i) for i in range(400)], "g bigint, p bigint, v int")
+    assert lake.create_table_if_absent(rows, "tlake", "t3", f"{root}/t3", bucket_by=["g", "p"], buckets=4)
+    lake.publish_version(spark.table("tlake.t3").where(F.col("v") > 10), "tlake", "t3", f"{root}/t3")
+    spark.sql("DROP TABLE tlake.t3")
+    assert lake.register_existing(spark, "tlake", "t3", f"{root}/t3")
+    changes = spark.createDataFrame([(1, 1, 5, "U")], "g bigint, p bigint, v int, Op string")
+    actions = actions_from_changes(changes, ["g", "p"], ["g", "p", "v"])
+    merged = apply_actions(spark.table("tlake.t3"), actions, ["g", "p"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    table_side = [line for line in text.splitlines() if "tlake.t3" in line]
+    assert table_side and lake.read_layout(spark, f"{root}/t3") == (["g", "p"], 4)
+    # Only the change side is shuffled: every exchange sits above a scan of the in-memory changes.
+    assert text.count("Exchange hashpartitioning") == 2
+    assert merged.count() == 389

@@ -38,8 +38,9 @@ def _merge_into_lake(spark: SparkSession, namespace: str, table: str, table_root
     merged = apply_actions(current, actions, MATCH_KEYS, broadcast=fits_broadcast(actions, rows))
     path = lake.next_version_path(spark, table_root)
     if quarantined is not None and set_aside:
-        quarantined.write.mode("overwrite").parquet(f"{table_root}/_set_aside/{path.rsplit('/', 1)[-1]}")
-    merged.write.mode("errorifexists").parquet(path)
+        quarantined.write.mode("errorifexists").parquet(f"{table_root}/_set_aside/{path.rsplit('/', 1)[-1]}")
+    bucket_by, buckets = lake.read_layout(spark, table_root)
+    lake.write_version(merged, path, bucket_by, buckets)
     lake.switch_to(spark, namespace, table, path)
     return MergeResult(path, set_aside, rows)
 

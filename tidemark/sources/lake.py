@@ -12,19 +12,70 @@ The session catalog may forget a table (a new session without a persistent
 metastore). ``register_existing`` registers the newest complete version again,
 so nothing already merged is lost.
 
+A table may be bucketed on its key (``bucket_by``): every version is then
+written in the same number of hash buckets, recorded in ``_layout.json`` beside
+the versions, and a merge joining on the key reads the table already
+partitioned, so only the changes are shuffled.
+
 Each write rewrites the whole table; where a table format with ``MERGE INTO``
 (rewriting only touched files) is available, it should take this role.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources import storage
 
 _VERSION = re.compile(r"^v(\d{6})$")
+LAYOUT_FILE = "_layout.json"
+
+
+def _layout_path(table_root: str) -> str:
+    return f"{table_root}/{LAYOUT_FILE}"
+
+
+def read_layout(spark: SparkSession, table_root: str) -> tuple[list[str], int]:
+    """Bucket columns and bucket count of a table (empty and 0 when not bucketed)."""
+    path = _layout_path(table_root)
+    if not storage.exists(spark, path):
+        return [], 0
+    layout = json.loads(storage.read_text(spark, path))
+    return list(layout["bucket_by"]), int(layout["buckets"])
+
+
+def _write_layout(spark: SparkSession, table_root: str, bucket_by: Sequence[str], buckets: int) -> None:
+    storage.mkdirs(spark, table_root)
+    storage.write_text(spark, _layout_path(table_root), json.dumps({"bucket_by": list(bucket_by), "buckets": buckets}))
+
+
+def write_version(df: DataFrame, path: str, bucket_by: Sequence[str] = (), buckets: int = 0) -> None:
+    """Write one complete version folder, hash-bucketed on ``bucket_by`` when given."""
+    if not bucket_by:
+        df.write.mode("errorifexists").parquet(path)
+        return
+    spark = df.sparkSession
+    scratch = f"`default`.`tidemark_write_{uuid.uuid4().hex}`"
+    df.write.format("parquet").bucketBy(buckets, *bucket_by).option("path", path).saveAsTable(scratch)
+    # The scratch entry only carried the bucket spec for the write; its files are the version.
+    spark.sql(f"DROP TABLE {scratch}")
+
+
+def _register(spark: SparkSession, namespace: str, table: str, path: str, schema, bucket_by: Sequence[str],
+              buckets: int) -> None:
+    name = qualified(namespace, table)
+    if not bucket_by:
+        spark.catalog.createTable(name, path=path, source="parquet")
+        return
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    keys = ", ".join(f"`{c}`" for c in bucket_by)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({keys}) INTO {buckets} BUCKETS "
+              f"LOCATION '{path}'")
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
@@ -67,32 +118,40 @@ def register_existing(spark: SparkSession, namespace: str, table: str, table_roo
     if path is None:
         return False
     ensure_namespace(spark, namespace)
-    spark.catalog.createTable(name, path=path, source="parquet")
+    bucket_by, buckets = read_layout(spark, table_root)
+    _register(spark, namespace, table, path, spark.read.parquet(path).schema, bucket_by, buckets)
     return True
 
 
-def create_table_if_absent(df: DataFrame, namespace: str, table: str, table_root: str) -> bool:
+def create_table_if_absent(df: DataFrame, namespace: str, table: str, table_root: str,
+                           bucket_by: Sequence[str] = (), buckets: int | None = None) -> bool:
     """Ensure the namespace, then save ``df`` as the table only if it does not exist yet.
 
     An existing table, in the catalog or as complete files under
     ``table_root``, is left untouched (and registered again if the catalog
-    forgot it). Returns True when the table was created.
+    forgot it). With ``bucket_by`` the table is hash-bucketed on those columns
+    into ``buckets`` buckets (default: the session's shuffle partitions), and
+    every later version keeps that layout. Returns True when the table was created.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     if register_existing(spark, namespace, table, table_root):
         return False
+    if bucket_by:
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        _write_layout(spark, table_root, bucket_by, buckets)
     path = next_version_path(spark, table_root)
-    df.write.mode("errorifexists").parquet(path)
-    spark.catalog.createTable(qualified(namespace, table), path=path, source="parquet")
+    write_version(df, path, bucket_by, buckets or 0)
+    _register(spark, namespace, table, path, df.schema, bucket_by, buckets or 0)
     return True
 
 
 def publish_version(df: DataFrame, namespace: str, table: str, table_root: str) -> str:
-    """Write ``df`` as the table's next version, then switch the catalog table to it."""
+    """Write ``df`` as the table's next version (in the table's layout), then switch the catalog to it."""
     spark = df.sparkSession
     path = next_version_path(spark, table_root)
-    df.write.mode("errorifexists").parquet(path)
+    bucket_by, buckets = read_layout(spark, table_root)
+    write_version(df, path, bucket_by, buckets)
     switch_to(spark, namespace, table, path)
     return path
 
