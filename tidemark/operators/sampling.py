@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import seeded_uniform
 from tidemark.operators.changes import all_present
+from tidemark.session import materialize
 
 # Up to this many rows a top-k runs as Spark's per-partition top-k
 # (TakeOrderedAndProject); beyond it, rows are ranked by a distributed numbering.
@@ -30,10 +31,11 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str, start_after=0,
 
     A window without partitioning would pull every row into one task. Instead
     rows are range-partitioned on the order (plus a per-row tie-break, so a hot
-    order value still spreads over several ranges), sorted within partitions and
-    checkpointed so partitions and positions stay fixed. Per-partition counts
-    (one row per partition) give each partition its offset. Rows that tie on
-    the whole order may take their numbers in any order.
+    order value still spreads over several ranges) and sorted within
+    partitions; each row records its range and its position there, and the rows
+    are written once (``materialize``) so both stay fixed however the rest is
+    recomputed. Per-range counts (one row per range) give each range its
+    offset. Rows that tie on the whole order may take their numbers in any order.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -43,8 +45,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str, start_after=0,
               .repartitionByRange(n, *ordered)
               .sortWithinPartitions(*ordered)
               .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .checkpoint())
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    ranged = materialize(ranged, "ranges")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))

@@ -6,6 +6,7 @@ returns a small summary; the merged or landed data stays in storage.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from tidemark.operators.merge import REFERENCE, actions_from_batches, actions_fr
 from tidemark.sources import batches, lake, storage
 from tidemark.sources.csv import apply_types, first_mismatch, header_of, read_text_fields
 from tidemark.sources.files import landed_mark, list_files
+from tidemark.session import materialize
 from tidemark.tables import BATCH_TIME_COL, FILE_COL, MATCH_KEYS, OP_COL, TIME_COL, load_schema
 
 
@@ -29,16 +31,21 @@ class MergeResult:
     extra: dict = field(default_factory=dict)
 
 
+def _set_aside(spark: SparkSession, table_root: str, rows: DataFrame) -> int:
+    """Write changes with a null key part beside the table (for inspection) and count them."""
+    path = f"{table_root}/_set_aside/{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).count()
+
+
 def _merge_into_lake(spark: SparkSession, namespace: str, table: str, table_root: str, actions: DataFrame,
-                     set_aside: int, quarantined: DataFrame | None) -> MergeResult:
-    """Checkpoint the action table, merge it into the current version and publish the result."""
-    actions = actions.checkpoint()
+                     set_aside: int) -> MergeResult:
+    """Materialise the action table, merge it into the current version and publish the result."""
+    actions = materialize(actions, "actions")
     rows = actions.count()
     current = spark.table(lake.qualified(namespace, table))
     merged = apply_actions(current, actions, MATCH_KEYS, broadcast=fits_broadcast(actions, rows))
     path = lake.next_version_path(spark, table_root)
-    if quarantined is not None and set_aside:
-        quarantined.write.mode("errorifexists").parquet(f"{table_root}/_set_aside/{path.rsplit('/', 1)[-1]}")
     bucket_by, buckets = lake.read_layout(spark, table_root)
     lake.write_version(merged, path, bucket_by, buckets)
     lake.switch_to(spark, namespace, table, path)
@@ -57,12 +64,11 @@ def apply_change_log(spark: SparkSession, namespace: str, table: str, table_root
     """
     lake.register_existing(spark, namespace, table, table_root)
     valid = valid_batches(changes)
-    quarantined = valid.where(any_null(MATCH_KEYS))
-    set_aside = quarantined.count()
+    set_aside = _set_aside(spark, table_root, valid.where(any_null(MATCH_KEYS)))
     latest = latest_changes(valid.where(all_present(MATCH_KEYS)))
     columns = spark.table(lake.qualified(namespace, table)).columns
     actions = actions_from_changes(latest, MATCH_KEYS, columns, OP_COL, mode)
-    return _merge_into_lake(spark, namespace, table, table_root, actions, set_aside, quarantined)
+    return _merge_into_lake(spark, namespace, table, table_root, actions, set_aside)
 
 
 PROGRESS_FILE = "_progress"
@@ -95,8 +101,8 @@ def replay_change_batches(spark: SparkSession, namespace: str, table: str, table
     columns = spark.table(lake.qualified(namespace, table)).columns
     actions = actions_from_batches(per_batch, MATCH_KEYS, columns, OP_COL, BATCH_TIME_COL)
     last = valid.agg(F.max(BATCH_TIME_COL).alias("last")).first()["last"]
-    set_aside = valid.where(any_null(MATCH_KEYS)).count()
-    result = _merge_into_lake(spark, namespace, table, table_root, actions, set_aside, None)
+    set_aside = _set_aside(spark, table_root, valid.where(any_null(MATCH_KEYS)))
+    result = _merge_into_lake(spark, namespace, table, table_root, actions, set_aside)
     if last is not None:
         record = spark.createDataFrame([(str(last), result.version)], "last_batch string, version string")
         record.coalesce(1).write.mode("append").json(f"{table_root}/{PROGRESS_FILE}")
