@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import floor_to_second, format_batch_label
+from tidemark.operators.reconcile import row_fingerprint
 from tidemark.operators.changes import DELETE, INSERT, UPDATE, any_null, valid_batches
 from tidemark.tables import BATCH_TIME_COL, FILE_COL, MATCH_KEYS, OP_COL, TIME_COL
 
@@ -29,40 +30,65 @@ def profile_change_log(changes: DataFrame, keys: Sequence[str] = MATCH_KEYS, fil
                        op_col: str = OP_COL, time_col: str = TIME_COL) -> DataFrame:
     """Per file: rows by exact change code, null keys, null times and repeated rows.
 
-    Identical rows are collapsed first (nulls equal), so the distinct-row count
-    comes from the same pass as the other counts.
+    Rows are first counted per (file, 128-bit row fingerprint, flags), so only
+    small columns cross the shuffle; identical rows (nulls equal) share a
+    fingerprint, which gives the distinct-row count in the same pass.
     """
-    grouped = changes.groupBy(*changes.columns).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
     op = F.col(op_col)
+    flags = changes.select(
+        F.col(file_col), *row_fingerprint(changes.columns),
+        F.when(op.eqNullSafe(INSERT), "I").when(op.eqNullSafe(UPDATE), "U").when(op.eqNullSafe(DELETE), "D")
+        .alias("_code"),
+        any_null(keys).alias("_null_key"), F.col(time_col).isNull().alias("_null_time"))
+    grouped = flags.groupBy(file_col, "_h1", "_h2", "_code", "_null_key", "_null_time").agg(
+        F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
 
     def weighted(cond):
         return F.sum(F.when(cond, n).otherwise(F.lit(0))).cast("bigint")
 
+    code = F.col("_code")
     return grouped.groupBy(file_col).agg(
         F.sum(n).cast("bigint").alias("row_count"),
-        weighted(op.eqNullSafe(INSERT)).alias("inserts"),
-        weighted(op.eqNullSafe(UPDATE)).alias("updates"),
-        weighted(op.eqNullSafe(DELETE)).alias("deletes"),
-        weighted(~op.isin(INSERT, UPDATE, DELETE) | op.isNull()).alias("other_codes"),
-        weighted(any_null(keys)).alias("null_keys"),
-        weighted(F.col(time_col).isNull()).alias("null_times"),
+        weighted(code.eqNullSafe("I")).alias("inserts"),
+        weighted(code.eqNullSafe("U")).alias("updates"),
+        weighted(code.eqNullSafe("D")).alias("deletes"),
+        weighted(code.isNull()).alias("other_codes"),
+        weighted(F.col("_null_key")).alias("null_keys"),
+        weighted(F.col("_null_time")).alias("null_times"),
         (F.sum(n) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
     )
 
 
 def duplicate_change_rows(changes: DataFrame, content: Sequence[str], file_col: str = FILE_COL) -> DataFrame:
-    """Contents (nulls equal) delivered more than once, with copies and distinct files."""
-    return (changes.groupBy(*content)
-            .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct(file_col).alias("files"))
-            .where(F.col("copies") > 1))
+    """Contents (nulls equal) delivered more than once, with copies and distinct files.
+
+    Repeats are found on 128-bit fingerprints of the content (a shuffle of two
+    hashes and the file name per row). Only rows whose fingerprint repeats are
+    then grouped by their full content, joined to the repeated fingerprints
+    with a broadcast when those fit under the session's threshold.
+    """
+    from tidemark.operators.merge import fits_broadcast
+    from tidemark.session import materialize
+
+    printed = changes.select(*content, file_col, *row_fingerprint(content))
+    repeated = materialize(
+        printed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("copies"), F.countDistinct(file_col).alias("files"))
+        .where(F.col("copies") > 1), "repeats")
+    side = F.broadcast(repeated) if fits_broadcast(repeated) else repeated
+    rows = printed.join(side, ["_h1", "_h2"], "inner")
+    return (rows.groupBy(*content).agg(F.max("copies").alias("copies"), F.max("files").alias("files")))
 
 
 def tied_latest_changes(changes: DataFrame, content: Sequence[str], keys: Sequence[str] = MATCH_KEYS,
                         time_col: str = TIME_COL) -> DataFrame:
-    """Keys whose latest change time is shared by different contents."""
+    """Keys whose latest change time is shared by different contents.
+
+    Contents are compared through 128-bit fingerprints, so only keys, times
+    and hashes cross the shuffles.
+    """
     usable = changes.where(~any_null(keys) & F.col(time_col).isNotNull())
-    variants = (usable.select(*content).distinct()
+    variants = (usable.select(*keys, time_col, *row_fingerprint(content)).distinct()
                 .groupBy(*keys, time_col).agg(F.count(F.lit(1)).alias("variants")))
     latest = variants.groupBy(*keys).agg(
         F.max(time_col).alias(time_col), F.max_by("variants", time_col).alias("variants"))

@@ -46,11 +46,17 @@ def compare_keyed_multisets(left: DataFrame, right: DataFrame, keys: Sequence[st
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys held by more than one row, with the row count and whether all rows are identical."""
-    distinct_rows = df.where(all_present(keys)).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = distinct_rows.groupBy(*keys).agg(
-        F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("_distinct"))
-    return per_key.where(F.col("rows") > 1).select(*keys, "rows", (F.col("_distinct") == 1).alias("identical"))
+    """Keys held by more than one row, with the row count and whether all rows are identical.
+
+    One aggregation on the key: rows are identical exactly when the smallest and
+    greatest 128-bit fingerprints of the key agree, so only the key, two hashes
+    and a count per key and task cross the shuffle.
+    """
+    printed = df.where(all_present(keys)).select(*keys, *row_fingerprint(df.columns))
+    per_key = printed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.min(F.struct("_h1", "_h2")) == F.max(F.struct("_h1", "_h2"))).alias("identical"))
+    return per_key.where(F.col("rows") > 1)
 
 
 def unknown_references(df: DataFrame, column: str, known: DataFrame, known_column: str) -> DataFrame:
