@@ -178,13 +178,14 @@ class MissingSchema(ValueError):
 
 
 def bootstrap_tables(spark: SparkSession, root: str, namespace: str, lake_tables_root: str,
-                     schemas: dict[str, StructType]) -> DataFrame:
+                     schemas: dict[str, StructType], bucket_by: dict | None = None) -> DataFrame:
     """Create a typed lake table from each snapshot folder, unless the table exists.
 
     Every folder's schema is checked (present, and header matching) before
     anything is written; a folder without a schema fails the run. Tables
-    already in the namespace are left untouched. Returns per folder: name,
-    whether it was created, and its row count and first-column sum.
+    already in the namespace are left untouched. Tables named in ``bucket_by``
+    are bucketed on those key columns (for later merges). Returns per folder:
+    name, whether it was created, and its row count and first-column sum.
     """
     folders = storage.list_dirs(spark, f"{root.rstrip('/')}/{batches.FULL_LOAD}")
     missing = [f for f in folders if f not in schemas]
@@ -199,7 +200,8 @@ def bootstrap_tables(spark: SparkSession, root: str, namespace: str, lake_tables
     parts = []
     for name in folders:
         df = batches.read_snapshot(spark, root, name, schemas[name])
-        created = lake.create_table_if_absent(df, namespace, name, f"{lake_tables_root}/{name}")
+        created = lake.create_table_if_absent(df, namespace, name, f"{lake_tables_root}/{name}",
+                                              bucket_by=(bucket_by or {}).get(name, ()))
         stored = spark.table(lake.qualified(namespace, name))
         first = stored.columns[0]
         parts.append(stored.agg(F.lit(name).alias("table_name"), F.lit(created).alias("created"),
@@ -306,3 +308,37 @@ def write_change_batch(spark: SparkSession, tables_dir: str, day: str = "2024-06
                                         F.col(TIME_COL))
     out = [] if landed is None else [(landed.label, landed.path, landed.row_count)]
     return spark.createDataFrame(out, "label string, path string, row_count bigint")
+
+
+def compacted_coverage(spark: SparkSession, compacted_root: str):
+    """(version path, covered-through time) of the newest compaction; (None, None) if there is none."""
+    manifest = f"{compacted_root}/_manifest"
+    if not storage.exists(spark, manifest):
+        return None, None
+    newest = spark.read.json(manifest).orderBy(F.col("version").desc()).first()
+    covered = newest["covered_through"]
+    return newest["version"], (None if covered is None else F.lit(covered).cast("timestamp_ntz"))
+
+
+def apply_compacted_and_recent(spark: SparkSession, namespace: str, table: str, table_root: str,
+                               compacted_root: str, recent: DataFrame, mode: str = REFERENCE) -> MergeResult:
+    """Merge the newest compacted log plus the batches landed after it, instead of the whole log.
+
+    ``recent`` is the change log from the compaction's coverage on (e.g.
+    ``scan_change_log(after=...)``); batches it still holds that the compaction
+    covers are dropped. The latest change per key over both equals the latest
+    over the whole log, so the merged table is the same as ``apply_change_log``
+    on every batch.
+    """
+    lake.register_existing(spark, namespace, table, table_root)
+    version, covered = compacted_coverage(spark, compacted_root)
+    valid = valid_batches(recent)
+    if covered is not None:
+        valid = valid.where(F.col(BATCH_TIME_COL) > covered)
+    set_aside = _set_aside(spark, table_root, valid.where(any_null(MATCH_KEYS)))
+    columns = spark.table(lake.qualified(namespace, table)).columns
+    candidates = valid.where(all_present(MATCH_KEYS)).select(*columns, OP_COL, BATCH_TIME_COL)
+    if version is not None:
+        candidates = spark.read.parquet(version).select(*columns, OP_COL, BATCH_TIME_COL).unionByName(candidates)
+    actions = actions_from_changes(latest_changes(candidates), MATCH_KEYS, columns, OP_COL, mode)
+    return _merge_into_lake(spark, namespace, table, table_root, actions, set_aside)
