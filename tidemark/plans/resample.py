@@ -71,3 +71,18 @@ def resample_match_traffic(spark: SparkSession, tables_dir: str, n: int = 100, s
                            now: str = DEFAULT_NOW) -> DataFrame:
     """n random players' match rows, copied with fresh match ids and the given time."""
     return resample_rows(read_table(spark, tables_dir, "lobby_stats_source"), n, seed, now)
+
+
+def resample_into(spark: SparkSession, table: str, n: int, seed: int, now: str) -> DataFrame:
+    """Resample a catalog table's rows and append the copies to it, binding columns by name.
+
+    The sample is written once (``materialize``) before the append, so the
+    appended rows are exactly the returned ones even though the table they were
+    drawn from grows. Repeated runs append new copies each time.
+    """
+    from tidemark.session import materialize
+
+    target = spark.table(table)
+    rows = materialize(resample_rows(target, n, seed, now), "resampled")
+    rows.select(*target.columns).write.insertInto(table)
+    return rows
