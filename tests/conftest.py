@@ -10,10 +10,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from tests.compare import duckdb_rows, spark_rows  # noqa: E402
-
-__all__ = ["duckdb_rows", "spark_rows"]
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same multiset of rows as DuckDB over the same tables."""
+"""Every job with expected-result SQL returns the same multiset of rows as DuckDB over the same tables."""
 
 import os
 
@@ -46,7 +46,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_job_matches_expected_sql(spark, data_root, scale, job, sql):
     tables = os.path.join(data_root, scale)
     cols, got = spark_rows(job(spark, tables))
     want_cols, want = duckdb_rows(sql, tables)

@@ -1,4 +1,4 @@
-"""Reconciliation of two versions of a keyed table, and reference checks between tables."""
+"""Reconciliation of two versions of a keyed table, and referential checks between tables."""
 
 from __future__ import annotations
 

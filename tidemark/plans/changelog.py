@@ -16,7 +16,7 @@ from tidemark.operators.changes import (
 )
 from tidemark.plans.sqltext import BRONZE_COLUMNS, batch_time_sql, cols, latest_change_order
 from tidemark.session import read_table
-from tidemark.tables import BATCH_TIME_COL, FILE_COL, MATCH_KEYS, OP_COL
+from tidemark.tables import BATCH_TIME_COL, MATCH_KEYS, OP_COL
 
 CHANGE_FOLDER = "raw/cdc/lobby_stats_source/"
 CONTENT = BRONZE_COLUMNS + [OP_COL]

@@ -41,7 +41,7 @@ def merge_events_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_event_changes(read_table(spark, tables_dir, "events"))
 
 
-# Reference result in SQL, written independently of the DataFrame plan.
+# Expected result in SQL, written independently of the DataFrame plan.
 MERGE_EVENTS_CHANGE_LOG_SQL = """
 WITH timed AS (
   SELECT user_id, event_type, event_id, ts, value FROM events WHERE ts IS NOT NULL

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.times import parse_event_time
 from tidemark.operators.changes import all_present, any_null, latest_changes, latest_per_key, tag_changes, valid_batches
-from tidemark.operators.merge import REFERENCE, actions_from_batches, actions_from_changes, apply_actions, fits_broadcast
+from tidemark.operators.merge import CDC, actions_from_batches, actions_from_changes, apply_actions, fits_broadcast
 from tidemark.sources import batches, lake, storage
 from tidemark.sources.csv import apply_types, first_mismatch, header_of, read_text_fields
 from tidemark.sources.files import landed_mark, list_files
@@ -53,7 +53,7 @@ def _merge_into_lake(spark: SparkSession, namespace: str, table: str, table_root
 
 
 def apply_change_log(spark: SparkSession, namespace: str, table: str, table_root: str, changes: DataFrame,
-                     mode: str = REFERENCE) -> MergeResult:
+                     mode: str = CDC) -> MergeResult:
     """Reduce the whole change log to the latest change per key and merge it into the lake table.
 
     Only files named as batch times count. Changes with a null key part are
@@ -321,7 +321,7 @@ def compacted_coverage(spark: SparkSession, compacted_root: str):
 
 
 def apply_compacted_and_recent(spark: SparkSession, namespace: str, table: str, table_root: str,
-                               compacted_root: str, recent: DataFrame, mode: str = REFERENCE) -> MergeResult:
+                               compacted_root: str, recent: DataFrame, mode: str = CDC) -> MergeResult:
     """Merge the newest compacted log plus the batches landed after it, instead of the whole log.
 
     ``recent`` is the change log from the compaction's coverage on (e.g.

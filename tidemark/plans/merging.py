@@ -19,7 +19,7 @@ from tidemark.operators.changes import (
     valid_batches,
     with_batch_time,
 )
-from tidemark.operators.merge import REFERENCE, UPSERT, merge_changes as merge
+from tidemark.operators.merge import CDC, UPSERT, merge_changes as merge
 from tidemark.plans.sqltext import BRONZE_COLUMNS, batch_time_sql, cols, latest_change_order
 from tidemark.session import read_table
 from tidemark.tables import BATCH_TIME_COL, FILE_COL, MATCH_KEYS, OP_COL, TIME_COL
@@ -41,7 +41,7 @@ def _merge_whole_log(spark, tables_dir, mode) -> DataFrame:
 
 def merge_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest change per key merged into bronze: matched delete, matched update, unmatched insert."""
-    return _merge_whole_log(spark, tables_dir, REFERENCE)
+    return _merge_whole_log(spark, tables_dir, CDC)
 
 
 def merge_changes_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

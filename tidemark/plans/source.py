@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import parse_event_time as parse_time
 from tidemark.operators import inspect, sampling
 from tidemark.operators.changes import INSERT, filter_after_mark as after_mark, tag_changes as tag
-from tidemark.plans.sqltext import SOURCE_COLUMNS, cols, event_time_sql
+from tidemark.plans.sqltext import SOURCE_COLUMNS, event_time_sql
 from tidemark.session import read_table
 from tidemark.tables import MATCH_KEYS, TIME_COL
 
@@ -116,8 +116,3 @@ def scan_sql_query(spark: SparkSession, tables_dir: str, cdc_date: str = SCAN_SQ
 SCAN_SQL_QUERY_SQL = f"""
 SELECT * FROM lobby_stats_source WHERE {event_time_sql()} > TIMESTAMP '2024-06-20 00:00:00'
 """
-
-__all__ = [
-    "approx_hot_players", "distinct_keys", "expand_keys", "filter_after_mark", "parse_event_time",
-    "sample_keys", "sample_row_per_key", "scan_sql_query", "tag_changes", "with_max_id", "cols",
-]

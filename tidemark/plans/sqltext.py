@@ -1,6 +1,6 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) used to check the jobs.
+"""Shared pieces of the expected-result SQL (DuckDB dialect) used to check the jobs.
 
-Each job module states its reference SQL as a top-level constant beside the
+Each job module states its expected result in SQL as a top-level constant beside the
 job; these helpers only spell out expressions that many of them repeat.
 """
 
