@@ -38,3 +38,9 @@ def test_no_python_udf_in_plans(spark, data_root):
                 changelog.profile_change_log):
         text = plan(job(spark, tables))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_extraction_prefilter_reaches_the_scan(spark, data_root):
+    df = source.filter_after_mark(spark, os.path.join(data_root, "sf0.001"))
+    text = plan(df)
+    assert "PushedFilters: [Or(GreaterThanOrEqual(dtCreatedAt,2024-06-20),LessThan(dtCreatedAt,0))]" in text

@@ -71,3 +71,17 @@ def batch_time_from_path(path) -> Column:
     """
     decoded = F.regexp_replace(_col(path), "%20", " ")
     return _label_to_time(F.regexp_extract(decoded, r"([^/]+)(?:/part-[^/]*)?$", 1))
+
+
+def text_time_after_prefilter(text, mark) -> Column:
+    """A superset filter on raw text times for "parsed time after ``mark``", pushable to the scan.
+
+    Accepted texts start with ``yyyy-MM-dd`` after optional leading spaces, so
+    a text whose time is after the mark either compares at least the mark's
+    date as a string or starts with a character below ``0`` (a space). Plain
+    string comparisons reach Parquet row-group statistics and JDBC sources; the
+    exact parsed comparison is still applied afterwards.
+    """
+    day = F.date_format(F.lit(mark).cast("timestamp_ntz"), "yyyy-MM-dd")
+    col = _col(text)
+    return (col >= day) | (col < F.lit("0"))

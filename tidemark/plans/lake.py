@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.functions.times import parse_event_time
+from tidemark.functions.times import parse_event_time, text_time_after_prefilter
 from tidemark.operators.changes import all_present, any_null, latest_changes, latest_per_key, tag_changes, valid_batches
 from tidemark.operators.merge import CDC, actions_from_batches, actions_from_changes, apply_actions, fits_broadcast
 from tidemark.sources import batches, lake, storage
@@ -124,8 +124,11 @@ def extract_increment(spark: SparkSession, source: DataFrame, listing: DataFrame
     if mark is None:
         mark = initial_mark
     row_time = parse_event_time(F.col(TIME_COL))
-    rows = source.where(row_time > F.lit(mark).cast("timestamp_ntz")) if mark is not None else \
-        source.where(row_time.isNotNull())
+    if mark is not None:
+        rows = source.where(text_time_after_prefilter(F.col(TIME_COL), mark)).where(
+            row_time > F.lit(mark).cast("timestamp_ntz"))
+    else:
+        rows = source.where(row_time.isNotNull())
     return batches.write_change_batch(tag_changes(rows), root, table, parse_event_time(F.col(TIME_COL)))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import parse_event_time as parse_time
+from tidemark.functions.times import parse_event_time as parse_time, text_time_after_prefilter
 from tidemark.operators import inspect, sampling
 from tidemark.operators.changes import INSERT, filter_after_mark as after_mark, tag_changes as tag
 from tidemark.plans.sqltext import SOURCE_COLUMNS, event_time_sql
@@ -34,7 +34,7 @@ SELECT idLobbyGame, idPlayer, dtCreatedAt, {event_time_sql()} AS eventTime FROM
 
 def filter_after_mark(spark: SparkSession, tables_dir: str, mark: str = DEFAULT_MARK) -> DataFrame:
     """Source rows whose time, cut to whole seconds, is strictly after the mark."""
-    src = _source(spark, tables_dir)
+    src = _source(spark, tables_dir).where(text_time_after_prefilter(F.col(TIME_COL), mark))
     return after_mark(src, parse_time(F.col(TIME_COL)), mark)
 
 
