@@ -44,10 +44,11 @@ def _merge_into_lake(spark: SparkSession, namespace: str, table: str, table_root
     actions = materialize(actions, "actions")
     rows = actions.count()
     current = spark.table(lake.qualified(namespace, table))
-    merged = apply_actions(current, actions, MATCH_KEYS, broadcast=fits_broadcast(actions, rows))
-    path = lake.next_version_path(spark, table_root)
     bucket_by, buckets = lake.read_layout(spark, table_root)
-    lake.write_version(merged, path, bucket_by, buckets)
+    merged = apply_actions(current, actions, MATCH_KEYS, broadcast=fits_broadcast(actions, rows),
+                           partitions=buckets or None)
+    path = lake.next_version_path(spark, table_root)
+    lake.write_version(merged, path, bucket_by, buckets, clustered=True)
     lake.switch_to(spark, namespace, table, path)
     return MergeResult(path, set_aside, rows)
 

@@ -54,11 +54,20 @@ def _write_layout(spark: SparkSession, table_root: str, bucket_by: Sequence[str]
     storage.write_text(spark, _layout_path(table_root), json.dumps({"bucket_by": list(bucket_by), "buckets": buckets}))
 
 
-def write_version(df: DataFrame, path: str, bucket_by: Sequence[str] = (), buckets: int = 0) -> None:
-    """Write one complete version folder, hash-bucketed on ``bucket_by`` when given."""
+def write_version(df: DataFrame, path: str, bucket_by: Sequence[str] = (), buckets: int = 0,
+                  clustered: bool = False) -> None:
+    """Write one complete version folder, hash-bucketed on ``bucket_by`` when given.
+
+    Each writing task writes one file per bucket it holds, so unless the rows
+    are already clustered by bucket (``clustered``: every partition holds one
+    bucket, as a merge over a bucketed table produces) they are first
+    hash-partitioned into the bucket count, which bounds the files per bucket.
+    """
     if not bucket_by:
         df.write.mode("errorifexists").parquet(path)
         return
+    if not clustered:
+        df = df.repartition(buckets, *bucket_by)
     spark = df.sparkSession
     scratch = f"`default`.`tidemark_write_{uuid.uuid4().hex}`"
     df.write.format("parquet").bucketBy(buckets, *bucket_by).option("path", path).saveAsTable(scratch)
@@ -146,12 +155,12 @@ def create_table_if_absent(df: DataFrame, namespace: str, table: str, table_root
     return True
 
 
-def publish_version(df: DataFrame, namespace: str, table: str, table_root: str) -> str:
+def publish_version(df: DataFrame, namespace: str, table: str, table_root: str, clustered: bool = False) -> str:
     """Write ``df`` as the table's next version (in the table's layout), then switch the catalog to it."""
     spark = df.sparkSession
     path = next_version_path(spark, table_root)
     bucket_by, buckets = read_layout(spark, table_root)
-    write_version(df, path, bucket_by, buckets)
+    write_version(df, path, bucket_by, buckets, clustered)
     switch_to(spark, namespace, table, path)
     return path
 
