@@ -118,3 +118,33 @@ def test_bucketed_versions_keep_the_layout_and_skip_the_table_shuffle(spark):
     # Only the change side is shuffled: every exchange sits above a scan of the in-memory changes.
     assert text.count("Exchange hashpartitioning") == 2
     assert merged.count() == 389
+
+
+def test_bootstrap_creates_once_and_checks_every_schema_first(spark):
+    root = fresh_run_root(spark, "t-boot")
+    players = spark.createDataFrame([(1, " br "), (2, None)], "idPlayer bigint, descCountry string")
+    medals = spark.createDataFrame([(7, "gold")], "idMedal bigint, descMedal string")
+    batches.write_snapshot(players, root, "players")
+    batches.write_snapshot(medals, root, "medals")
+    schemas = {"players": players.schema, "medals": medals.schema}
+    first = {r["table_name"]: r for r in jobs.bootstrap_tables(spark, root, "tboot", f"{root}/bronze", schemas).collect()}
+    assert first["players"]["created"] and first["players"]["row_count"] == 2 and first["players"]["key_sum"] == 3
+    again = {r["table_name"]: r for r in jobs.bootstrap_tables(spark, root, "tboot", f"{root}/bronze", schemas).collect()}
+    assert not again["players"]["created"] and not again["medals"]["created"]
+    assert sorted(map(tuple, spark.table("tboot.players").collect()), key=repr) == sorted(
+        map(tuple, players.collect()), key=repr)
+
+    batches.write_snapshot(medals, root, "unknown_table")
+    with pytest.raises(jobs.MissingSchema):
+        jobs.bootstrap_tables(spark, root, "tboot2", f"{root}/bronze2", schemas)
+    assert not spark.catalog.tableExists("tboot2.players")
+
+
+def test_bootstrap_refuses_a_mismatched_header(spark):
+    root = fresh_run_root(spark, "t-boot-hdr")
+    swapped = spark.createDataFrame([(1, 0, 1)], "idPlayer bigint, flTwitter int, flFacebook int")
+    batches.write_snapshot(swapped, root, "players")
+    declared = spark.createDataFrame([], "idPlayer bigint, flFacebook int, flTwitter int").schema
+    with pytest.raises(ValueError):
+        jobs.bootstrap_tables(spark, root, "tboot3", f"{root}/bronze", {"players": declared})
+    assert not spark.catalog.tableExists("tboot3.players")

@@ -39,7 +39,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str, start_after=0,
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.monotonically_increasing_id()
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
     ordered = list(order) + [F.col("_spread").asc()]
     ranged = (df.withColumn("_spread", spread)
               .repartitionByRange(n, *ordered)
