@@ -79,8 +79,7 @@ def _read_progress(spark: SparkSession, table_root: str):
     path = f"{table_root}/{PROGRESS_FILE}"
     if not storage.exists(spark, path):
         return None
-    rows = spark.read.json(path).collect()
-    return max((r["last_batch"] for r in rows), default=None)
+    return spark.read.json(path).agg(F.max("last_batch")).first()[0]
 
 
 def replay_change_batches(spark: SparkSession, namespace: str, table: str, table_root: str,
