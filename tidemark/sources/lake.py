@@ -61,13 +61,16 @@ def write_version(df: DataFrame, path: str, bucket_by: Sequence[str] = (), bucke
     Each writing task writes one file per bucket it holds, so unless the rows
     are already clustered by bucket (``clustered``: every partition holds one
     bucket, as a merge over a bucketed table produces) they are first
-    hash-partitioned into the bucket count, which bounds the files per bucket.
+    rebalanced on the bucket columns into the bucket count. Rebalancing keeps a
+    bucket's rows together but lets adaptive execution split a bucket that
+    holds a large share of the rows over several tasks (several files of that
+    bucket) instead of one.
     """
     if not bucket_by:
         df.write.mode("errorifexists").parquet(path)
         return
     if not clustered:
-        df = df.repartition(buckets, *bucket_by)
+        df = df.hint("rebalance", buckets, *bucket_by)
     spark = df.sparkSession
     scratch = f"`default`.`tidemark_write_{uuid.uuid4().hex}`"
     df.write.format("parquet").bucketBy(buckets, *bucket_by).option("path", path).saveAsTable(scratch)
