@@ -187,3 +187,29 @@ SELECT l.idLobbyGame, l.idPlayer, l.dtCreatedAt AS change_time, n.target_time
 FROM latest l JOIN newest n ON n.idLobbyGame = l.idLobbyGame AND n.idPlayer = l.idPlayer
 WHERE l.Op = 'U' AND l.dtCreatedAt IS NOT NULL AND l.dtCreatedAt < n.target_time
 """
+
+
+def replay_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose table rows differ between one whole-log merge and a merge after each batch.
+
+    Both merges start from bronze restricted to the keys that have changes (a
+    semi join), take valid batches and complete keys only, and are compared as
+    per-key multisets of rows. ``status`` is ``missing`` when only the
+    whole-log merge keeps rows for the key, ``extra`` when only the batch-by-batch
+    merge does, ``different`` otherwise. These keys are where a run after every
+    landing and a catch-up run over the whole log disagree.
+    """
+    from tidemark.operators.changes import latest_per_key
+    from tidemark.operators.merge import actions_from_batches, actions_from_changes, apply_actions
+    from tidemark.operators.reconcile import compare_keyed_multisets
+
+    changes = valid_batches(read_table(spark, tables_dir, "lobby_stats_changes")).where(all_present(MATCH_KEYS))
+    bronze = read_table(spark, tables_dir, "lobby_stats_bronze")
+    touched = bronze.join(changes.select(*MATCH_KEYS).distinct(), list(MATCH_KEYS), "left_semi")
+    columns = bronze.columns
+    whole = apply_actions(touched, actions_from_changes(latest_changes(changes), MATCH_KEYS, columns, OP_COL, CDC),
+                          MATCH_KEYS)
+    per_batch = latest_per_key(changes, [*MATCH_KEYS, BATCH_TIME_COL], [TIME_COL])
+    replayed = apply_actions(touched, actions_from_batches(per_batch, MATCH_KEYS, columns, OP_COL, BATCH_TIME_COL),
+                             MATCH_KEYS)
+    return compare_keyed_multisets(whole, replayed, MATCH_KEYS, "whole_log_rows", "replay_rows")
