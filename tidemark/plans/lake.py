@@ -132,9 +132,10 @@ def extract_increment(spark: SparkSession, source: DataFrame, listing: DataFrame
     return batches.write_change_batch(tag_changes(rows), root, table, parse_event_time(F.col(TIME_COL)))
 
 
-def lake_listing(spark: SparkSession, root: str, known: DataFrame | None = None) -> DataFrame:
-    """Files under the lake root, plus an externally supplied listing when given."""
-    own = list_files(spark, root)
+def lake_listing(spark: SparkSession, root: str, known: DataFrame | None = None,
+                 prefix: str = batches.CDC + "/") -> DataFrame:
+    """Files under ``prefix`` of the lake root (the change folders by default), plus a supplied listing."""
+    own = list_files(spark, root, prefix)
     return own if known is None else known.select("path", "size", "modifiedAt").unionByName(own)
 
 
@@ -285,8 +286,7 @@ def extract_new_match_rows(spark: SparkSession, tables_dir: str, initial_mark=No
 
     root = fresh_run_root(spark, "extract")
     source = read_table(spark, tables_dir, "lobby_stats_source")
-    listing = lake_listing(spark, root, read_table(spark, tables_dir, "landed_files")) \
-        if storage.exists(spark, root) else read_table(spark, tables_dir, "landed_files")
+    listing = lake_listing(spark, root, read_table(spark, tables_dir, "landed_files"))
     landed = extract_increment(spark, source, listing, root, initial_mark=initial_mark)
     return landed_rows(spark, root, landed, source.schema)
 

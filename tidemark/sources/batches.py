@@ -79,7 +79,7 @@ def write_change_batch(df: DataFrame, root: str, table: str, time: Column) -> La
 
 def batch_files(spark: SparkSession, root: str, table: str, after=None) -> DataFrame:
     """Listed files of the table's change folder that belong to a batch, with their batch time."""
-    listing = under_prefix(list_files(spark, root), change_folder(table))
+    listing = under_prefix(list_files(spark, root, change_folder(table)), change_folder(table))
     files = listing.withColumn(BATCH_TIME_COL, batch_time_from_path(F.col("path"))).where(
         F.col(BATCH_TIME_COL).isNotNull())
     if after is not None:
