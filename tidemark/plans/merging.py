@@ -49,7 +49,8 @@ def merge_changes_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _merge_whole_log(spark, tables_dir, UPSERT)
 
 
-def _merge_sql(write_codes: str, insert_codes: str, valid_only: bool = False) -> str:
+def _merge_sql(write_codes: str, insert_codes: str, valid_only: bool = False,
+               changes: str = "lobby_stats_changes") -> str:
     where = f"WHERE {batch_time_sql()} IS NOT NULL" if valid_only else ""
     key_filter = "AND idLobbyGame IS NOT NULL AND idPlayer IS NOT NULL" if valid_only else ""
     loose = "" if valid_only else f"""
@@ -58,7 +59,7 @@ SELECT {cols(BRONZE_COLUMNS)} FROM latest
 WHERE (idLobbyGame IS NULL OR idPlayer IS NULL) AND Op IN ({insert_codes})"""
     return f"""
 WITH latest AS (
-  SELECT * FROM (SELECT *, {batch_time_sql()} AS bt FROM lobby_stats_changes {where})
+  SELECT * FROM (SELECT *, {batch_time_sql()} AS bt FROM {changes} {where})
   WHERE true {key_filter}
   QUALIFY row_number() OVER (PARTITION BY idLobbyGame, idPlayer ORDER BY {latest_change_order()}) = 1
 ), keyed AS (
