@@ -41,6 +41,7 @@ CASES = [
     (quality.check_player_references, quality.CHECK_PLAYER_REFERENCES_SQL),
     (quality.check_medal_references, quality.CHECK_MEDAL_REFERENCES_SQL),
     (resample.project_restamp, resample.PROJECT_RESTAMP_SQL),
+    (resample.assign_next_ids, resample.ASSIGN_NEXT_IDS_SQL),
 ]
 
 

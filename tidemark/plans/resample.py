@@ -16,6 +16,8 @@ from tidemark.session import read_table
 from tidemark.tables import FILE_COL, MATCH_KEYS, OP_COL, TIME_COL, bronze_columns
 
 DEFAULT_NOW = "2024-06-30 12:00:00"
+CHANGE_COLUMNS = bronze_columns() + [OP_COL, FILE_COL]
+CHANGE_REST = [c for c in CHANGE_COLUMNS if c not in ("idLobbyGame", "idPlayer", TIME_COL, FILE_COL)]
 
 
 def project_restamp(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
@@ -33,11 +35,14 @@ FROM lobby_stats_changes
 def renumber_inserts(changes: DataFrame, source: DataFrame) -> DataFrame:
     """Insert changes renumbered with fresh match ids after the source's greatest id.
 
-    Order: old match id, player, time (each nulls first), then file.
+    Order: old match id, player, time (each nulls first), then file; rows tied
+    on all four are ordered by their remaining columns, so a rerun numbers them
+    the same way.
     """
     inserts = changes.where(F.col(OP_COL) == INSERT).withColumn("oldIdLobbyGame", F.col("idLobbyGame"))
-    order = [F.col("oldIdLobbyGame").asc_nulls_first(), F.col("idPlayer").asc_nulls_first(),
-             F.col(TIME_COL).asc_nulls_first(), F.col(FILE_COL).asc_nulls_first()]
+    leading = ["oldIdLobbyGame", "idPlayer", TIME_COL, FILE_COL]
+    rest = [c for c in changes.columns if c not in set(leading) | {"idLobbyGame"}]
+    order = [F.col(c).asc_nulls_first() for c in leading + rest]
     numbered = sampling.assign_next_ids(inserts, source, "idLobbyGame", order, out="_newId")
     return numbered.withColumn("idLobbyGame", F.col("_newId")).select(*changes.columns, "oldIdLobbyGame")
 
@@ -86,3 +91,14 @@ def resample_into(spark: SparkSession, table: str, n: int, seed: int, now: str)
     rows = materialize(resample_rows(target, n, seed, now), "resampled")
     rows.select(*target.columns).write.insertInto(table)
     return rows
+
+
+ASSIGN_NEXT_IDS_SQL = f"""
+WITH top AS (SELECT coalesce(max(idLobbyGame), 0) AS m FROM lobby_stats_source)
+SELECT {', '.join('(SELECT m FROM top) + row_number() OVER (ORDER BY idLobbyGame NULLS FIRST, idPlayer NULLS FIRST, '
+                  'dtCreatedAt NULLS FIRST, sourceFile NULLS FIRST, '
+                  + ', '.join(f'{c} NULLS FIRST' for c in CHANGE_REST) + ') AS idLobbyGame'
+                  if c == 'idLobbyGame' else c for c in CHANGE_COLUMNS)},
+       idLobbyGame AS oldIdLobbyGame
+FROM lobby_stats_changes WHERE Op = 'I'
+"""
