@@ -43,6 +43,9 @@ def _merge_into_lake(spark: SparkSession, namespace: str, table: str, table_root
     """Materialise the action table, merge it into the current version and publish the result."""
     actions = materialize(actions, "actions")
     rows = actions.count()
+    if rows == 0:
+        # Nothing to merge: keep the current version instead of rewriting the table.
+        return MergeResult(lake.current_location(spark, namespace, table), set_aside, 0)
     current = spark.table(lake.qualified(namespace, table))
     bucket_by, buckets = lake.read_layout(spark, table_root)
     merged = apply_actions(current, actions, MATCH_KEYS, broadcast=fits_broadcast(actions, rows),
