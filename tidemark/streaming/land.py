@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +62,12 @@ def run_land_inserts(spark: SparkSession, appended: DataFrame, root: str, table:
     mark = F.lit(initial_mark).cast("timestamp_ntz")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = tag_changes(batch.where(parse_event_time(F.col(TIME_COL)) > mark))
-        land_micro_batch(rows, root, table, f"{checkpoint.rstrip('/').rsplit('/', 1)[-1]}-{batch_id}")
+        # The micro-batch is read twice (its label, then its rows); keep it for the sink's duration.
+        rows = tag_changes(batch.where(parse_event_time(F.col(TIME_COL)) > mark)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            land_micro_batch(rows, root, table, f"{checkpoint.rstrip('/').rsplit('/', 1)[-1]}-{batch_id}")
+        finally:
+            rows.unpersist()
 
     query = (appended.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
