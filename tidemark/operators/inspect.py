@@ -146,10 +146,10 @@ def approx_lag_quantiles(changes: DataFrame, file_col: str = FILE_COL, op_col: s
 def heavy_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of the rows with a non-null key, with their share.
 
-    One grouped count (combined map-side); the total is summed from the grouped
-    counts and joined back as a single broadcast row.
+    One grouped count (combined map-side); the total is a scalar subquery
+    summing the grouped counts, computed once.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    shares = counts.crossJoin(F.broadcast(total)).select(key, (F.col("_n") / F.col("_total")).alias("share"))
+    total = counts.agg(F.sum("_n")).scalar()
+    shares = counts.select(key, (F.col("_n") / total).alias("share"))
     return shares.where(F.col("share") >= min_share)

@@ -111,9 +111,12 @@ def expand_keys(keys: DataFrame, df: DataFrame, key: str) -> DataFrame:
 
 
 def with_max_id(df: DataFrame, existing: DataFrame, id_col: str, out: str) -> DataFrame:
-    """Attach the greatest ``id_col`` of ``existing`` (nulls ignored) to every row of ``df``."""
-    greatest = existing.agg(F.max(id_col).alias(out))
-    return df.crossJoin(F.broadcast(greatest))
+    """Attach the greatest ``id_col`` of ``existing`` (nulls ignored) to every row of ``df``.
+
+    The maximum is an uncorrelated scalar subquery: Spark computes it once
+    (a map-side combined aggregate) and uses it as a constant.
+    """
+    return df.withColumn(out, existing.agg(F.max(id_col)).scalar())
 
 
 def max_id(existing: DataFrame, id_col: str) -> DataFrame:
