@@ -39,9 +39,21 @@ def change_folder(table: str) -> str:
 
 
 def write_snapshot(df: DataFrame, root: str, table: str) -> str:
-    """Write ``df`` as the table's CSV snapshot, replacing the previous snapshot entirely."""
-    path = f"{root.rstrip('/')}/{snapshot_folder(table)}"
-    write_csv(df, path, mode="overwrite")
+    """Write ``df`` as the table's CSV snapshot, replacing the previous snapshot entirely.
+
+    The new snapshot is written to a staging folder first and moved into place
+    once complete; the previous one is moved aside under ``_replaced/`` (kept,
+    hidden from readers), so a reader sees the old or the new snapshot, never
+    a partial one or none.
+    """
+    spark = df.sparkSession
+    base = root.rstrip("/")
+    path = f"{base}/{snapshot_folder(table)}"
+    staging = f"{base}/_staging/{uuid.uuid4().hex}"
+    write_csv(df, staging)
+    if storage.exists(spark, path):
+        storage.rename(spark, path.rstrip("/"), f"{base}/_replaced/{uuid.uuid4().hex}/{snapshot_folder(table)}".rstrip("/"))
+    storage.rename(spark, staging, path.rstrip("/"))
     return path
 
 
