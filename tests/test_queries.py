@@ -16,6 +16,7 @@ CASES = [
     (changelog.profile_change_log, changelog.PROFILE_CHANGE_LOG_SQL),
     (changelog.duplicate_change_rows, changelog.DUPLICATE_CHANGE_ROWS_SQL),
     (changelog.tied_latest_changes, changelog.TIED_LATEST_CHANGES_SQL),
+    (changelog.change_lifecycles, changelog.CHANGE_LIFECYCLES_SQL),
     (changelog.verify_batch_labels, changelog.VERIFY_BATCH_LABELS_SQL),
     (changelog.format_batch_label, changelog.FORMAT_BATCH_LABEL_SQL),
     (changelog.top_players_by_changes, changelog.TOP_PLAYERS_BY_CHANGES_SQL),

@@ -73,6 +73,22 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def earliest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+                     tie_break: Sequence[str] | None = None) -> DataFrame:
+    """Keep one row per key: the row ``latest_per_key`` would rank last.
+
+    The order is the exact reverse of ``latest_per_key``'s (smallest ``order_by``
+    values with nulls first, then ``tie_break`` descending with nulls last), so
+    the two picks bracket every key's history under one total order. Planned
+    the same way, as a per-partition top-1 before the shuffle.
+    """
+    if tie_break is None:
+        tie_break = [c for c in df.columns if c not in set(keys) | set(order_by)]
+    ordering = [F.col(c).asc_nulls_first() for c in order_by] + [F.col(c).desc_nulls_last() for c in tie_break]
+    window = Window.partitionBy(*keys).orderBy(*ordering)
+    return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def latest_changes(changes: DataFrame, keys: Sequence[str] = MATCH_KEYS, time_col: str = TIME_COL,
                    batch_col: str = BATCH_TIME_COL) -> DataFrame:
     """Latest change per key: greatest time (nulls last), then the latest batch."""

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import floor_to_second, format_batch_label
 from tidemark.operators.reconcile import row_fingerprint
-from tidemark.operators.changes import DELETE, INSERT, UPDATE, any_null, valid_batches
+from tidemark.operators.changes import (
+    DELETE, INSERT, UPDATE, all_present, any_null, earliest_per_key, latest_per_key, valid_batches,
+)
 from tidemark.tables import BATCH_TIME_COL, FILE_COL, MATCH_KEYS, OP_COL, TIME_COL
 
 
@@ -153,3 +155,32 @@ def heavy_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
     total = counts.agg(F.sum("_n")).scalar()
     shares = counts.select(key, (F.col("_n") / total).alias("share"))
     return shares.where(F.col("share") >= min_share)
+
+
+def change_lifecycles(changes: DataFrame, keys: Sequence[str] = MATCH_KEYS, op_col: str = OP_COL,
+                      time_col: str = TIME_COL, file_col: str = FILE_COL) -> DataFrame:
+    """Keys of the valid batches counted by their first and last change code.
+
+    The last change of a key is the one a whole-log merge applies (greatest
+    time, then batch time, nulls last, remaining ties by the other columns); the
+    first is the one ranked last in that same order. A key whose history starts
+    with ``U`` or ``D`` was inserted before the log began; one that starts with
+    ``I`` and ends with ``D`` never reaches bronze; one that ends with ``I``
+    after an earlier change is a re-insert the merge ignores if the key exists.
+
+    Both picks are per-key top-1 windows that Spark cuts to one row per key and
+    task before the shuffle, and the per-key change counts are combined
+    map-side, so a hot key costs one row per task in each; the three
+    one-row-per-key results join on the key. Keys with a null part are left out,
+    as the merge sets them aside.
+    """
+    usable = valid_batches(changes, file_col, BATCH_TIME_COL).where(all_present(keys))
+    order = [time_col, BATCH_TIME_COL]
+    last = latest_per_key(usable, keys, order).select(*keys, F.col(op_col).alias("last_op"))
+    first = earliest_per_key(usable, keys, order).select(*keys, F.col(op_col).alias("first_op"))
+    counts = usable.groupBy(*keys).agg(F.count(F.lit(1)).alias("_changes"))
+    per_key = counts.join(first, list(keys)).join(last, list(keys))
+    return per_key.groupBy("first_op", "last_op").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.sum("_changes").cast("bigint").alias("change_rows"),
+        F.max("_changes").alias("most_changes"))

@@ -126,6 +126,37 @@ GROUP BY 1, 2, 3 HAVING count(*) >= 2
 """
 
 
+def change_lifecycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys of the change log counted by first and last change code, with change rows per key."""
+    return inspect.change_lifecycles(_changes(spark, tables_dir))
+
+
+def _earliest_change_order() -> str:
+    """The exact reverse of the latest-change order: the first change of a key ranks first."""
+    flipped = []
+    for term in latest_change_order().split(", "):
+        column, direction, _, nulls = term.split(" ")
+        flipped.append(f"{column} {'ASC' if direction == 'DESC' else 'DESC'} NULLS {'FIRST' if nulls == 'LAST' else 'LAST'}")
+    return ", ".join(flipped)
+
+
+CHANGE_LIFECYCLES_SQL = f"""
+WITH valid AS (
+  SELECT *, {batch_time_sql()} AS bt FROM lobby_stats_changes
+  WHERE idLobbyGame IS NOT NULL AND idPlayer IS NOT NULL AND {batch_time_sql()} IS NOT NULL
+), per_key AS (
+  SELECT DISTINCT idLobbyGame, idPlayer,
+    count(*) OVER (PARTITION BY idLobbyGame, idPlayer) AS changes,
+    first_value(Op) OVER (PARTITION BY idLobbyGame, idPlayer ORDER BY {_earliest_change_order()}) AS first_op,
+    first_value(Op) OVER (PARTITION BY idLobbyGame, idPlayer ORDER BY {latest_change_order()}) AS last_op
+  FROM valid
+)
+SELECT first_op, last_op, count(*) AS keys, CAST(sum(changes) AS BIGINT) AS change_rows,
+       max(changes) AS most_changes
+FROM per_key GROUP BY first_op, last_op
+"""
+
+
 def verify_batch_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each batch file is named after the greatest time of its rows."""
     return inspect.verify_batch_labels(_changes(spark, tables_dir))
