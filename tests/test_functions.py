@@ -77,3 +77,19 @@ def test_seeded_uniform_is_deterministic_and_null_aware(spark):
     assert sorted(once) == sorted(again)
     assert once[0] == once[2] and once[0] != once[1]
     assert all(0.0 <= u < 1.0 for u in once)
+
+
+@pytest.mark.parametrize("path,want", [
+    ("raw/cdc/t/2024-01-01 10_00_00.csv", T(2024, 1, 1, 10)),
+    ("2024-01-01 10_00_00.csv", T(2024, 1, 1, 10)),
+    ("2024-01-01 10_00_00.csv/part-00000", T(2024, 1, 1, 10)),
+    ("raw/cdc/t/2024-01-01%2010_00_00.csv/part-00001-y.csv", T(2024, 1, 1, 10)),
+    ("raw/cdc/t/2024-01-01 10_00_00.csv/", None),
+    ("raw/cdc/t/2024-01-01 10_00_00.csv/sub/part-00000", None),
+    ("raw/cdc/t/2024-01-01 10_00_00.csv//part-00000", None),
+    ("part-00000.csv", None),
+    ("raw/cdc/t/part-1/part-2", None),
+    ("", None),
+])
+def test_batch_time_of_odd_paths(spark, path, want):
+    assert spark.createDataFrame([(path,)], "p string").select(batch_time_from_path("p")).first()[0] == want

@@ -49,7 +49,7 @@ def format_batch_label(ts) -> Column:
 
 
 def _label_to_time(name: Column) -> Column:
-    stamp = F.concat(F.substring(name, 1, 11), F.regexp_replace(F.substring(name, 12, 8), "_", ":"))
+    stamp = F.concat(F.substring(name, 1, 11), F.translate(F.substring(name, 12, 8), "_", ":"))
     return F.when(name.rlike(BATCH_FILE_PATTERN), stamp.try_cast("timestamp_ntz"))
 
 
@@ -60,7 +60,7 @@ def parse_batch_label(path) -> Column:
     real time, gives null.
     """
     decoded = F.regexp_replace(_col(path), "%20", " ")
-    return _label_to_time(F.regexp_extract(decoded, r"([^/]*)$", 1))
+    return _label_to_time(F.substring_index(decoded, "/", -1))
 
 
 def batch_time_from_path(path) -> Column:
@@ -69,8 +69,12 @@ def batch_time_from_path(path) -> Column:
     A batch is either one file ``<label>.csv`` or, as Spark writes it, a
     folder ``<label>.csv/`` of ``part-*`` files; both give the label's time.
     """
+    # Plain string functions, not an end-anchored regular expression that
+    # rescans the path from every position of every row.
     decoded = F.regexp_replace(_col(path), "%20", " ")
-    return _label_to_time(F.regexp_extract(decoded, r"([^/]+)(?:/part-[^/]*)?$", 1))
+    last = F.substring_index(decoded, "/", -1)
+    parent = F.substring_index(F.substring_index(decoded, "/", -2), "/", 1)
+    return _label_to_time(F.when(last.startswith("part-"), parent).otherwise(last))
 
 
 def text_time_after_prefilter(text, mark) -> Column:
