@@ -148,3 +148,16 @@ def test_bootstrap_refuses_a_mismatched_header(spark):
     with pytest.raises(ValueError):
         jobs.bootstrap_tables(spark, root, "tboot3", f"{root}/bronze", {"players": declared})
     assert not spark.catalog.tableExists("tboot3.players")
+
+
+def test_integer_texts_of_every_shape(spark):
+    from tidemark.sources.csv import apply_types
+
+    # Made-up field texts: whole numbers in decimal form and values that must not become integers.
+    cases = [("7", 7), ("007", 7), ("-0.0", 0), ("5.000", 5), ("2147483647", 2147483647),
+             ("2147483648", None), ("2147483648.0", None), ("1.", None), (".0", None), ("1.01", None),
+             (" 4", None), ("4 ", None), ("1e3", None), ("+4", None), ("1.0.0", None), ("", None), (None, None)]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, n string")
+    typed = apply_types(df, spark.createDataFrame([], "i int, n int").schema)
+    got = {r["i"]: r["n"] for r in typed.collect()}
+    assert [got[i] for i in range(len(cases))] == [want for _, want in cases]

@@ -82,7 +82,10 @@ def typed_value(text: Column, field: StructField) -> Column:
     if isinstance(dtype, StringType):
         return text
     if isinstance(dtype, _INTEGRAL):
-        whole = F.regexp_replace(text, r"[.]0+$", "")
+        # A text of that form has at most one point, followed only by zeros, so
+        # the part before the first point is the integer; plain string cutting
+        # is cheaper than a second regular expression per value.
+        whole = F.substring_index(text, ".", 1)
         return F.when(text.rlike(INTEGER_TEXT), whole.try_cast(dtype))
     if isinstance(dtype, (TimestampNTZType, TimestampType)):
         return parse_event_time(text, keep_fraction=True).cast(dtype)
