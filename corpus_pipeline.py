@@ -24,7 +24,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Remove lines that repeat earlier ones, and documents of which nothing is left."""
     kept = deduplicate_lines(docs)
     blank = F.trim(F.translate("text", "\t\n\x0b\x0c\r", "     ")) == ""
-    kept = kept.where(F.col("removed_lines").isNull() | ~blank)
+    kept = kept.where((F.col("lines_removed") == 0) | ~blank)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast("long"))
     return kept.select(*docs.columns)

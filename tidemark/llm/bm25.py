@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import TOKEN_MASK, find_words, hash_words, read_texts
+from tidemark.llm.words import TOKEN_MASK, find_words, hash_words, read_texts, small_batches
 from tidemark.session import materialize, read_table
 
 K1, B = 1.2, 0.75
@@ -54,7 +54,7 @@ def term_counts(documents: DataFrame) -> DataFrame:
     """(term, documents, words): documents with each term; the row without term counts all documents and words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = read_postings(batch["text"])
             term, n = np.unique(found.term, return_counts=True)
             yield pa.RecordBatch.from_arrays(
@@ -69,7 +69,7 @@ def query_terms(queries: DataFrame) -> DataFrame:
     """(query_id, terms): the distinct terms of each query."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = read_postings(batch["text"])
             ends = np.searchsorted(found.row, np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch["query_id"], pa.ListArray.from_arrays(ends, found.term)], ["query_id", "terms"])

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import find_words, hash_words, read_texts
+from tidemark.llm.words import by_slices, find_words, hash_words, read_texts, small_batches
 from tidemark.session import materialize, read_table
 
 BUCKETS = 1 << 16
@@ -41,7 +41,7 @@ def train_words(documents: DataFrame) -> tuple[list[str], np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(languages, pa.string())
-        for batch in batches:
+        for batch in small_batches(batches):
             language = pc.index_in(batch["lang"], value_set=known).fill_null(-1).to_numpy(zero_copy_only=False)
             bucket, bounds = word_buckets(batch["text"])
             at = np.repeat(language, np.diff(bounds)).astype(np.int64)
@@ -72,7 +72,7 @@ def text_likelihoods(pages: DataFrame, model: np.ndarray, weighed_words: int) ->
         sums *= np.minimum(1, weighed_words / np.maximum(1, np.diff(bounds)))[:, None]
         return pa.array(list(sums), pa.list_(pa.float64()))
 
-    return pages.withColumn("text", F.arrow_udf(likelihoods, "array<double>")("html"))
+    return pages.withColumn("text", F.arrow_udf(lambda x: by_slices(likelihoods, x, pa.list_(pa.float64())), "array<double>")("html"))
 
 
 def evidence(pages: DataFrame, column: str, languages: int) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import find_words, hash_words, read_texts
+from tidemark.llm.words import by_slices, find_words, hash_words, read_texts, small_batches
 from tidemark.session import read_table
 
 BUCKETS = 512
@@ -32,7 +32,7 @@ def fit_topics(documents: DataFrame, topics: int, sample_size: int, rounds: int
     chosen = documents.where(F.pmod(F.xxhash64("doc_id", F.lit("topics")), F.lit(step)) == 0)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, _ = word_counts(batch["text"])
             yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.list_(pa.float32()))], ["v"])
 
@@ -59,18 +59,16 @@ def with_topics(documents: DataFrame, topics: int = 8, sample_size: int = 2000)
     weights, centres = fit_topics(documents, topics, sample_size)
     turned = (weights[:, None] * centres.T).astype(np.float32)
 
-    @F.arrow_udf("struct<words: long, topic: string>")
+    names = pa.array([f"topic {k}" for k in range(topics)])
+    kind = pa.struct([("words", pa.int64()), ("topic", pa.string())])
+
     def describe(column: pa.Array) -> pa.Array:
-        words, topic = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for at in range(0, len(column), 2048):
-            counts, sizes = word_counts(column[at:at + 2048])
-            words.append(sizes)
-            topic.append((counts @ turned).argmax(axis=1))
-        names = pa.array([f"topic {k}" for k in range(topics)])
-        return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(words).astype(np.int64)), names.take(pa.array(np.concatenate(topic)))], ["words", "topic"])
-
-    return (documents.withColumn("described", describe("text"))
+        counts, sizes = word_counts(column)
+        topic = names.take(pa.array((counts @ turned).argmax(axis=1)))
+        return pa.StructArray.from_arrays([pa.array(sizes.astype(np.int64)), topic], fields=list(kind))
+
+    described = F.arrow_udf(lambda x: by_slices(describe, x, kind), "struct<words: long, topic: string>")
+    return (documents.withColumn("described", described("text"))
             .withColumn("words", F.col("described.words")).withColumn("topic", F.col("described.topic")).drop("described"))
 
 

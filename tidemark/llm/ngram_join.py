@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.setjoin import frequent_tokens, may_match, prefixes, similar
-from tidemark.llm.words import distinct_sets, find_words, fingerprints, hash_words, read_texts, shingles
+from tidemark.llm.setjoin import TokenOrder, frequent_tokens, may_match, prefixes, similar
+from tidemark.llm.words import distinct_sets, find_words, fingerprints, hash_words, read_texts, shingles, small_batches
 from tidemark.session import materialize, read_table
 
 LETTERS = np.arange(256, dtype=np.uint8)
@@ -30,7 +30,7 @@ def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
     """(doc_id, n, a, b): size and 128-bit fingerprint of each document's shingle set."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = distinct_sets(*document_tokens(batch["text"], width), batch.num_rows)
             a, b = fingerprints(sets)
             yield pa.RecordBatch.from_arrays(
@@ -43,18 +43,15 @@ def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
 def prefix_lists(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """(token, doc_id, n, position): the inverted index over the rarest shingles of each document."""
 
-    def distinct_tokens(batch: pa.RecordBatch) -> np.ndarray:
-        return distinct_sets(*document_tokens(batch["text"], width), batch.num_rows).token
-
-    frequent = documents.sparkSession.sparkContext.broadcast(frequent_tokens(documents, distinct_tokens))
+    order = documents.sparkSession.sparkContext.broadcast(TokenOrder(
+        frequent_tokens(documents, lambda batch: document_tokens(batch["text"], width)[1])))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets, first = prefixes(*document_tokens(batch["text"], width), batch.num_rows, percent, frequent.value)
-            row = sets.group[first]
+        for batch in small_batches(batches):
+            first = prefixes(*document_tokens(batch["text"], width), batch.num_rows, percent, order.value)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(sets.token[first].astype(np.int64)), batch["doc_id"].take(pa.array(row)),
-                 pa.array(sets.size[row].astype(np.int32)), pa.array(sets.position[first].astype(np.int32))],
+                [pa.array(first.token.astype(np.int64)), batch["doc_id"].take(pa.array(first.group)),
+                 pa.array(first.size[first.group].astype(np.int32)), pa.array(first.position.astype(np.int32))],
                 ["token", "doc_id", "n", "position"])
 
     return documents.mapInArrow(index, "token long, doc_id long, n int, position int")
@@ -64,7 +61,7 @@ def verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -
     """Those pairs (u, v) of documents whose shingle sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "left"):
             sides = []
             for name in ("left", "right"):
                 sets = distinct_sets(*document_tokens(batch[name], width), batch.num_rows)

@@ -15,23 +15,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import Sets, distinct_sets
+from tidemark.llm.words import Sets, small_batches
 
 # The order knows the counts of so many tokens at most: 4 MB to each task, whatever
 # the corpus. All others count as rare, which costs time at worst, never a match.
 ORDERED_TOKENS = 1 << 18
-FREQUENT = np.uint64(1 << 63)
 
+# Index tokens have 48 bits: the highest is set for frequent tokens, which sort last
+# by their rank. Two tokens that share their bits meet in one list at worst; the
+# sets themselves are compared in full.
+BITS = np.uint64(48)
+FREQUENT = np.uint64(1 << 47)
+GROUPS = 1 << 16
 
-def frequent_tokens(texts: DataFrame, tokens_of: Callable[[pa.RecordBatch], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent tokens, sorted by value, with their rank from rare to frequent.
 
-    ``tokens_of`` gives a batch's tokens, once per set. Tokens found once in a
-    batch aren't counted, which leaves little to shuffle.
+def frequent_tokens(texts: DataFrame, tokens_of: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The most frequent tokens, from rare to frequent.
+
+    ``tokens_of`` gives a batch's tokens. Tokens found once in a batch aren't
+    counted, which leaves little to shuffle.
     """
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             token, count = np.unique(tokens_of(batch), return_counts=True)
             often = count > 1
             yield pa.RecordBatch.from_arrays(
@@ -40,27 +46,47 @@ def frequent_tokens(texts: DataFrame, tokens_of: Callable[[pa.RecordBatch], np.n
     top = (texts.mapInArrow(repeated, "token long, n long")
            .groupBy("token").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "token").limit(ORDERED_TOKENS).toArrow())
-    token = np.asarray(top["token"], dtype=np.uint64)
-    rank = np.arange(len(token), 0, -1).astype(np.uint64)
-    by_token = np.argsort(token)
-    return token[by_token], rank[by_token]
-
-
-def order_keys(token: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """One sort key per token: rare tokens by value, then frequent ones by rank."""
-    known, rank = frequent
-    if not len(known):
-        return token
-    at = np.minimum(np.searchsorted(known, token), len(known) - 1)
-    return np.where(known[at] == token, FREQUENT | rank[at], token)
-
-
-def prefixes(group: np.ndarray, token: np.ndarray, groups: int, percent: int,
-             frequent: tuple[np.ndarray, np.ndarray]) -> tuple[Sets, np.ndarray]:
-    """Ordered sets, and which of their entries belong to the prefix for that similarity."""
-    sets = distinct_sets(group, token, groups, order_keys(token, frequent))
-    n = sets.size[sets.group]
-    return sets, sets.position <= n - -(-percent * n // 100)
+    return np.asarray(top["token"], dtype=np.uint64)[::-1].copy()
+
+
+class TokenOrder:
+    """Index tokens: one number per token that sorts rare ones first."""
+
+    def __init__(self, frequent: np.ndarray):
+        by_token = np.argsort(frequent)
+        self.known, self.rank = frequent[by_token], by_token.astype(np.uint64)
+        self.maybe = np.zeros(1 << 22, bool)
+        self.maybe[frequent >> np.uint64(41)] = True
+
+    def __call__(self, token: np.ndarray) -> np.ndarray:
+        key = token >> np.uint64(16)
+        at = np.flatnonzero(self.maybe[token >> np.uint64(41)])
+        place = np.searchsorted(self.known, token[at])
+        found = self.known[np.minimum(place, len(self.known) - 1)] == token[at] if len(at) else np.zeros(0, bool)
+        key[at[found]] = FREQUENT | self.rank[place[found]]
+        return key
+
+
+def prefixes(group: np.ndarray, token: np.ndarray, groups: int, percent: int, order: TokenOrder) -> Sets:
+    """The first index tokens of each group's set, as many as that similarity needs.
+
+    The groups must ascend, or number 65,536 at most. ``size`` is the whole set's.
+    """
+    keys, parts, sizes = order(token), [], []
+    for low in range(0, groups, GROUPS):
+        at = slice(None) if groups <= GROUPS else slice(*np.searchsorted(group, [low, low + GROUPS]))
+        packed = np.sort((group[at] - low).astype(np.uint64) << BITS | keys[at])
+        packed = packed[np.append(True, packed[1:] != packed[:-1])[:len(packed)]]
+        found = (packed >> BITS).astype(np.int64)
+        size = np.bincount(found, minlength=min(GROUPS, groups - low))
+        position = np.arange(len(found)) - (np.cumsum(size) - size)[found]
+        n = size[found]
+        first = position <= n - -(-percent * n // 100)
+        parts.append((found[first] + low, packed[first] & ((np.uint64(1) << BITS) - np.uint64(1)), position[first]))
+        sizes.append(size)
+    if not parts:
+        return Sets(group, token, group, np.zeros(0, np.int64))
+    return Sets(*(np.concatenate(x) for x in zip(*parts)), np.concatenate(sizes))
 
 
 def may_match(n: Column, position: Column, other_n: Column, other_position: Column, percent: int) -> Column:

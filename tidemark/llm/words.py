@@ -7,6 +7,7 @@ words, lines and shingles are referred to by position, so no text is copied.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -67,6 +68,29 @@ def read_texts(column: pa.Array) -> Texts:
     return Texts(raw[ends[0]:ends[-1]], ends - ends[0])
 
 
+def slices(column: pa.Array, size: int = 8 << 20) -> Iterator[slice]:
+    """Ranges of texts of about ``size`` bytes together, or one longer text: the arrays over them stay small."""
+    ends = read_texts(column).offsets
+    at = 0
+    while at < len(column):
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + size, "right")) - 1)
+        yield slice(at, to)
+        at = to
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a few megabytes of text."""
+    for batch in batches:
+        for part in slices(batch[column]):
+            yield batch.slice(part.start, part.stop - part.start)
+
+
+def by_slices(function: Callable[[pa.Array], pa.Array], column: pa.Array, kind: pa.DataType) -> pa.Array:
+    """The function's values for a text column, worked out a few megabytes at a time."""
+    parts = [function(column[part]) for part in slices(column)]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
 def find_words(texts: Texts) -> Words:
     data, cuts = texts.data, texts.offsets[1:-1]
     inside = ~GAPS[data]
@@ -157,16 +181,15 @@ class Sets:
     size: np.ndarray
 
 
-def distinct_sets(group: np.ndarray, token: np.ndarray, groups: int, order: np.ndarray | None = None) -> Sets:
-    """Sort each group's tokens by ``order`` (one key per token value; the token itself if absent), once each."""
-    key = token if order is None else order
-    by_key = np.argsort(key)
-    where = group[by_key]
+def distinct_sets(group: np.ndarray, token: np.ndarray, groups: int) -> Sets:
+    """Each group's tokens in ascending order, once each."""
+    by_token = np.argsort(token)
+    where = group[by_token]
     # Two stable passes over 16 bits each sort by group in linear time.
     by_group = np.argsort((where & 0xFFFF).astype(np.uint16), kind="stable")
     if groups > 0xFFFF:
         by_group = by_group[np.argsort((where[by_group] >> 16).astype(np.uint16), kind="stable")]
-    at = by_key[by_group]
+    at = by_token[by_group]
     group, token = group[at], token[at]
     new = np.ones(len(group), bool)
     new[1:] = (group[1:] != group[:-1]) | (token[1:] != token[:-1])
