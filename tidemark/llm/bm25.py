@@ -210,8 +210,11 @@ def search_shards(documents: DataFrame, asked: DataFrame, counts: DataFrame, tot
     order = np.argsort(terms["term"].to_numpy())
     vocabulary, n = terms["term"].to_numpy()[order], terms["documents"].to_numpy()[order]
     lists = table["terms"].combine_chunks() if table.num_rows else pa.array([], pa.list_(pa.int64()))
-    values = np.searchsorted(vocabulary, lists.flatten().to_numpy())
-    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())]).astype(np.int64)
+    asked_terms, sizes = lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy()
+    values = np.searchsorted(vocabulary, asked_terms)
+    known = vocabulary[np.minimum(values, len(vocabulary) - 1)] == asked_terms if len(vocabulary) else np.zeros(len(values), bool)
+    query = np.repeat(np.arange(len(sizes)), sizes)[known]
+    ends, values = np.searchsorted(query, np.arange(len(sizes) + 1)), values[known]
     weight = np.log(1 + (total["documents"] - n + 0.5) / (n + 0.5))
     sent = documents.sparkSession.sparkContext.broadcast(
         Queries(table["query_id"].to_numpy(), vocabulary, weight, ends, values, total["words"] / total["documents"]))

@@ -65,7 +65,7 @@ class WordTokenizer:
 def _stem(word: bytes) -> bytes:
     """The word without the punctuation at its end, if a letter or digit stands before that."""
     stem = word.rstrip(PUNCTUATION)
-    return stem if stem and (stem[-1:].isalnum() or stem.decode()[-1].isalpha()) else word
+    return stem if stem and (stem[-1:].isalnum() or stem.decode()[-1].lower()[-1].isalpha()) else word
 
 
 class OpenWindows:
