@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.functions import times
 from tidemark.functions import (
     batch_time_from_path,
     floor_to_second,
@@ -30,6 +31,7 @@ TIME_CASES = [
     ("", None),
     (None, None),
 ]
+from tidemark.sources.sql import run_stored_query
 
 
 def test_parse_event_time_whole_seconds(spark):
@@ -93,3 +95,25 @@ def test_seeded_uniform_is_deterministic_and_null_aware(spark):
 ])
 def test_batch_time_of_odd_paths(spark, path, want):
     assert spark.createDataFrame([(path,)], "p string").select(batch_time_from_path("p")).first()[0] == want
+
+
+def test_times_end_with_the_text(spark):
+    row = spark.createDataFrame([("2024-06-01 10:00:00\n", "raw/2024-06-01 10_00_00.csv\n")], "t string, p string").select(
+        times.parse_event_time("t"), times.parse_batch_label("p")).first()
+    assert tuple(row) == (None, None)
+
+
+def test_batch_label_ignores_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        label = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30:05.5' AS t").select(times.format_batch_label("t")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert label == "2024-03-10 02_30_05"
+
+
+def test_recent_rows_for_every_spelling_of_the_mark(spark):
+    source = spark.createDataFrame([("2024-06-19",), ("2024-06-20 00:00:01",), (" 2024-06-21",), ("2024-10-01\n",)], "dtCreatedAt string")
+    for mark in ("2024-06-20 00:00:00", "2024-6-20 00:00:00", "2024-06-20"):
+        assert run_stored_query(spark, "recent_rows", {"cdc_date": mark}, source=source).count() == 2

@@ -19,15 +19,6 @@ def test_sample_keys_count_and_partitioning(spark):
         assert len({r["k"] for r in a}) == len(a)
 
 
-def test_sample_keys_large_k_uses_distributed_ranking(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 10)
-    keys = spark.range(0, 300).withColumnRenamed("id", "k")
-    small = sampling.sample_keys(keys, "k", 50, seed=9)
-    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 100_000)
-    ref = sampling.sample_keys(keys, "k", 50, seed=9)
-    assert sorted(r["k"] for r in small.collect()) == sorted(r["k"] for r in ref.collect())
-
-
 def test_sample_keys_is_roughly_uniform(spark):
     keys = spark.range(0, 20).withColumnRenamed("id", "k")
     hits = {}

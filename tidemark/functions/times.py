@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 # Accepted source time text: a date, optionally followed by a space or T and a
 # time with whole seconds and an optional fraction of 1 to 6 digits.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\z"
 # Batch label written into change file names: the batch's greatest time.
-BATCH_LABEL_FORMAT = "yyyy-MM-dd HH_mm_ss"
-BATCH_FILE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}_\d{2}_\d{2}\.csv$"
+BATCH_FILE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}_\d{2}_\d{2}\.csv\z"
 
 
 def _col(c) -> Column:
@@ -45,7 +44,8 @@ def floor_to_second(ts) -> Column:
 
 def format_batch_label(ts) -> Column:
     """The path-safe batch label of a time: ``yyyy-MM-dd HH_mm_ss``, fraction dropped."""
-    return F.date_format(_col(ts), BATCH_LABEL_FORMAT)
+    # From the time's text: date formatting would pass through the session's time zone.
+    return F.translate(F.substring(_col(ts).cast("timestamp_ntz").cast("string"), 1, 19), ":", "_")
 
 
 def _label_to_time(name: Column) -> Column:
@@ -86,6 +86,6 @@ def text_time_after_prefilter(text, mark) -> Column:
     string comparisons reach Parquet row-group statistics and JDBC sources; the
     exact parsed comparison is still applied afterwards.
     """
-    day = F.date_format(F.lit(mark).cast("timestamp_ntz"), "yyyy-MM-dd")
+    day = F.substring(F.lit(mark).cast("timestamp_ntz").cast("string"), 1, 10)
     col = _col(text)
     return (col >= day) | (col < F.lit("0"))

@@ -67,18 +67,15 @@ def duplicate_change_rows(changes: DataFrame, content: Sequence[str], file_col:
 
     Repeats are found on 128-bit fingerprints of the content (a shuffle of two
     hashes and the file name per row). Only rows whose fingerprint repeats are
-    then grouped by their full content, joined to the repeated fingerprints
-    with a broadcast when those fit under the session's threshold.
+    then grouped by their full content, joined to the repeated fingerprints.
     """
-    from tidemark.operators.merge import fits_broadcast
     from tidemark.session import materialize
 
     printed = changes.select(*content, file_col, *row_fingerprint(content))
     repeated = materialize(
         printed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("copies"), F.countDistinct(file_col).alias("files"))
         .where(F.col("copies") > 1), "repeats")
-    side = F.broadcast(repeated) if fits_broadcast(repeated) else repeated
-    rows = printed.join(side, ["_h1", "_h2"], "inner")
+    rows = printed.join(repeated, ["_h1", "_h2"], "inner")
     return (rows.groupBy(*content).agg(F.max("copies").alias("copies"), F.max("files").alias("files")))
 
 

@@ -15,11 +15,6 @@ from tidemark.functions.hashing import seeded_uniform
 from tidemark.operators.changes import all_present
 from tidemark.session import materialize
 
-# Up to this many rows a top-k runs as Spark's per-partition top-k
-# (TakeOrderedAndProject); beyond it, rows are ranked by a distributed numbering.
-TOP_K_LIMIT = 100_000
-
-
 def distinct_keys(df: DataFrame, required: Sequence[str], key: str) -> DataFrame:
     """Each ``key`` value once, from rows where every ``required`` column is present."""
     return df.where(all_present(required)).select(key).distinct()
@@ -60,8 +55,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` (a total order), for any size of ``k``."""
     if k <= 0:
         return df.limit(0)
-    if k <= TOP_K_LIMIT:
-        return df.orderBy(*order).limit(k)
     return number_rows(df, order, "_n").where(F.col("_n") <= k).drop("_n")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.times import parse_event_time, text_time_after_prefilter
 from tidemark.operators.changes import all_present, any_null, latest_changes, latest_per_key, tag_changes, valid_batches
-from tidemark.operators.merge import CDC, actions_from_batches, actions_from_changes, apply_actions, fits_broadcast
+from tidemark.operators.merge import CDC, actions_from_batches, actions_from_changes, apply_actions
 from tidemark.sources import batches, lake, storage
 from tidemark.sources.csv import apply_types, first_mismatch, header_of, read_text_fields
 from tidemark.sources.files import landed_mark, list_files
@@ -39,8 +39,12 @@ def _set_aside(spark: SparkSession, table_root: str, rows: DataFrame) -> int:
 
 
 def _merge_into_lake(spark: SparkSession, namespace: str, table: str, table_root: str, actions: DataFrame,
-                     set_aside: int) -> MergeResult:
-    """Materialise the action table, merge it into the current version and publish the result."""
+                     set_aside: int, merged_now: DataFrame | None = None) -> MergeResult:
+    """Materialise the action table, merge it into the current version and publish the result.
+
+    ``merged_now`` names the batches this merge applies; they join the record inside
+    the new version, so that one switch publishes the rows and the record together.
+    """
     actions = materialize(actions, "actions")
     rows = actions.count()
     if rows == 0:
@@ -48,10 +52,12 @@ def _merge_into_lake(spark: SparkSession, namespace: str, table: str, table_root
         return MergeResult(lake.current_location(spark, namespace, table), set_aside, 0)
     current = spark.table(lake.qualified(namespace, table))
     bucket_by, buckets = lake.read_layout(spark, table_root)
-    merged = apply_actions(current, actions, MATCH_KEYS, broadcast=fits_broadcast(actions, rows),
-                           partitions=buckets or None)
+    merged = apply_actions(current, actions, MATCH_KEYS, partitions=buckets or None)
     path = lake.next_version_path(spark, table_root)
     lake.write_version(merged, path, bucket_by, buckets, clustered=True)
+    if merged_now is not None:
+        earlier = lake.merged_batches(spark, namespace, table)
+        lake.record_batches(merged_now if earlier is None else merged_now.union(earlier), path)
     lake.switch_to(spark, namespace, table, path)
     return MergeResult(path, set_aside, rows)
 
@@ -75,40 +81,28 @@ def apply_change_log(spark: SparkSession, namespace: str, table: str, table_root
     return _merge_into_lake(spark, namespace, table, table_root, actions, set_aside)
 
 
-PROGRESS_FILE = "_progress"
-
-
-def _read_progress(spark: SparkSession, table_root: str):
-    path = f"{table_root}/{PROGRESS_FILE}"
-    if not storage.exists(spark, path):
-        return None
-    return spark.read.json(path).agg(F.max("last_batch")).first()[0]
-
-
 def replay_change_batches(spark: SparkSession, namespace: str, table: str, table_root: str,
                           changes: DataFrame) -> MergeResult:
     """Merge the landed batches after the recorded progress as if merged one by one in batch order.
 
     Each batch is reduced to its latest change per key and the batches are
     folded per key in ascending batch time (see ``actions_from_batches``), which
-    equals one merge per batch but costs a single pass. The last merged batch is
-    recorded beside the table, so a restart continues after it.
+    equals one merge per batch but costs a single pass. The new version names the
+    batches merged so far, so a restart continues after them, and a batch that
+    lands late under an older label is still merged.
     """
     lake.register_existing(spark, namespace, table, table_root)
-    done = _read_progress(spark, table_root)
+    done = lake.merged_batches(spark, namespace, table)
     valid = valid_batches(changes)
     if done is not None:
-        valid = valid.where(F.col(BATCH_TIME_COL) > F.lit(done).cast("timestamp_ntz"))
+        valid = valid.join(done, FILE_COL, "left_anti")
     keyed = valid.where(all_present(MATCH_KEYS))
     per_batch = latest_per_key(keyed, [*MATCH_KEYS, BATCH_TIME_COL], [TIME_COL])
     columns = spark.table(lake.qualified(namespace, table)).columns
     actions = actions_from_batches(per_batch, MATCH_KEYS, columns, OP_COL, BATCH_TIME_COL)
     last = valid.agg(F.max(BATCH_TIME_COL).alias("last")).first()["last"]
     set_aside = _set_aside(spark, table_root, valid.where(any_null(MATCH_KEYS)))
-    result = _merge_into_lake(spark, namespace, table, table_root, actions, set_aside)
-    if last is not None:
-        record = spark.createDataFrame([(str(last), result.version)], "last_batch string, version string")
-        record.coalesce(1).write.mode("append").json(f"{table_root}/{PROGRESS_FILE}")
+    result = _merge_into_lake(spark, namespace, table, table_root, actions, set_aside, valid.select(FILE_COL))
     result.extra["last_batch"] = last
     return result
 
@@ -249,7 +243,7 @@ def bulk_load_csv(spark: SparkSession, files: dict[str, str], namespace: str, lo
         if missing:
             raise ValueError(f"{path}: header lacks columns {missing}")
         typed = apply_types(text.select(*[F.col(by_name[c.lower()]).alias(c) for c in schema.fieldNames()]), schema)
-        typed.write.insertInto(target)
+        typed.select(*spark.table(target).columns).write.insertInto(target)  # binds by position
         stored = spark.table(target)
         parts.append(stored.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
                                 F.sum(F.col(schema.fieldNames()[0]).cast("decimal(38,0)")).alias("key_sum")))
@@ -259,8 +253,7 @@ def bulk_load_csv(spark: SparkSession, files: dict[str, str], namespace: str, lo
 def compact_log(spark: SparkSession, changes: DataFrame, out_root: str) -> tuple[str, DataFrame]:
     """Write the log compacted to one latest change per key, then record the batches it covers.
 
-    Later merges read the compacted log plus batches after the covered ones
-    (``scan_change_log(after=...)``). Covered batches are retired by the
+    Later merges read the compacted log plus the batches it doesn't name. Covered batches are retired by the
     manifest, written only after the compacted data is complete; no batch file
     is removed.
     """
@@ -269,6 +262,7 @@ def compact_log(spark: SparkSession, changes: DataFrame, out_root: str) -> tuple
     version = lake.next_version_path(spark, out_root)
     compacted = compacted_log(changes)
     compacted.write.mode("errorifexists").parquet(version)
+    lake.record_batches(valid_batches(changes).select(FILE_COL), version)
     covered = valid_batches(changes).agg(F.max(BATCH_TIME_COL).alias("covered_through")).first()[0]
     manifest = spark.createDataFrame([(version, str(covered) if covered is not None else None)],
                                      "version string, covered_through string")
@@ -330,17 +324,16 @@ def apply_compacted_and_recent(spark: SparkSession, namespace: str, table: str,
                                compacted_root: str, recent: DataFrame, mode: str = CDC) -> MergeResult:
     """Merge the newest compacted log plus the batches landed after it, instead of the whole log.
 
-    ``recent`` is the change log from the compaction's coverage on (e.g.
-    ``scan_change_log(after=...)``); batches it still holds that the compaction
-    covers are dropped. The latest change per key over both equals the latest
+    Batches in ``recent`` that the compaction covers are dropped by name, so one
+    that landed later under an older label still counts. The latest change per key over both equals the latest
     over the whole log, so the merged table is the same as ``apply_change_log``
     on every batch.
     """
     lake.register_existing(spark, namespace, table, table_root)
-    version, covered = compacted_coverage(spark, compacted_root)
+    version, _ = compacted_coverage(spark, compacted_root)
     valid = valid_batches(recent)
-    if covered is not None:
-        valid = valid.where(F.col(BATCH_TIME_COL) > covered)
+    if version is not None:
+        valid = valid.join(lake.batches_in(spark, version), FILE_COL, "left_anti")
     set_aside = _set_aside(spark, table_root, valid.where(any_null(MATCH_KEYS)))
     columns = spark.table(lake.qualified(namespace, table)).columns
     candidates = valid.where(all_present(MATCH_KEYS)).select(*columns, OP_COL, BATCH_TIME_COL)

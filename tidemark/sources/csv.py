@@ -47,7 +47,7 @@ READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 # Whole numbers, optionally written with a point and zeros (16.0).
-INTEGER_TEXT = r"^-?[0-9]+([.]0+)?$"
+INTEGER_TEXT = r"^-?[0-9]+([.]0+)?\z"
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 
 

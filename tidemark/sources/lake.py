@@ -168,8 +168,31 @@ def publish_version(df: DataFrame, namespace: str, table: str, table_root: str,
     return path
 
 
+# Readers of a version skip names that start with an underscore.
+MERGED_BATCHES = "_merged_batches"
+
+
+def record_batches(names: DataFrame, path: str) -> None:
+    """Write the names of the batches that a version holds into its folder."""
+    names.distinct().write.mode("errorifexists").parquet(f"{path}/{MERGED_BATCHES}")
+
+
+def batches_in(spark: SparkSession, path: str) -> DataFrame | None:
+    """The names of the batches merged into a version; None if it has no record."""
+    record = f"{path}/{MERGED_BATCHES}"
+    return spark.read.parquet(record) if storage.exists(spark, record) else None
+
+
+def merged_batches(spark: SparkSession, namespace: str, table: str) -> DataFrame | None:
+    return batches_in(spark, current_location(spark, namespace, table))
+
+
 def switch_to(spark: SparkSession, namespace: str, table: str, path: str) -> None:
+    """Point the catalog at a version; it takes over the record of merged batches if it has none."""
     name = qualified(namespace, table)
+    earlier = merged_batches(spark, namespace, table)
+    if earlier is not None and batches_in(spark, path) is None:
+        record_batches(earlier, path)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE {name}")
 
