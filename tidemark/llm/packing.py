@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import read_table
 
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 19
 PUNCTUATION = string.punctuation.encode()
 
 
@@ -123,7 +123,7 @@ PACKED = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1,
-                   held_tokens: int = 1 << 24) -> DataFrame:
+                   held_tokens: int = 1 << 23) -> DataFrame:
     """One row per piece: its document, place there, sequence, offset there, and ids as little-endian 32-bit numbers.
 
     A document's ids end with ``end_id``. Full windows are cut off it first and

@@ -68,7 +68,7 @@ def read_texts(column: pa.Array) -> Texts:
     return Texts(raw[ends[0]:ends[-1]], ends - ends[0])
 
 
-def slices(column: pa.Array, size: int = 8 << 20) -> Iterator[slice]:
+def slices(column: pa.Array, size: int = 4 << 20) -> Iterator[slice]:
     """Ranges of texts of about ``size`` bytes together, or one longer text: the arrays over them stay small."""
     ends = read_texts(column).offsets
     at = 0
