@@ -37,7 +37,7 @@ def frequent_tokens(texts: DataFrame, tokens_of: Callable[[pa.RecordBatch], np.n
     """
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, size=4 << 20):
             token, count = np.unique(tokens_of(batch), return_counts=True)
             often = count > 1
             yield pa.RecordBatch.from_arrays(

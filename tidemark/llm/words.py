@@ -68,7 +68,7 @@ def read_texts(column: pa.Array) -> Texts:
     return Texts(raw[ends[0]:ends[-1]], ends - ends[0])
 
 
-def slices(column: pa.Array, size: int = 4 << 20) -> Iterator[slice]:
+def slices(column: pa.Array, size: int = 1 << 20) -> Iterator[slice]:
     """Ranges of texts of about ``size`` bytes together, or one longer text: the arrays over them stay small."""
     ends = read_texts(column).offsets
     at = 0
@@ -78,15 +78,19 @@ def slices(column: pa.Array, size: int = 4 << 20) -> Iterator[slice]:
         at = to
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of a few megabytes of text."""
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text.
+
+    Python workers outlive their tasks, so unused Arrow memory is given back at the end.
+    """
     for batch in batches:
-        for part in slices(batch[column]):
+        for part in slices(batch[column], size):
             yield batch.slice(part.start, part.stop - part.start)
+    pa.default_memory_pool().release_unused()
 
 
 def by_slices(function: Callable[[pa.Array], pa.Array], column: pa.Array, kind: pa.DataType) -> pa.Array:
-    """The function's values for a text column, worked out a few megabytes at a time."""
+    """The function's values for a text column, worked out about a megabyte at a time."""
     parts = [function(column[part]) for part in slices(column)]
     return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
