@@ -45,6 +45,25 @@ def compare_keyed_multisets(left: DataFrame, right: DataFrame, keys: Sequence[st
     return per_key.where(F.col("_differs")).select(*keys, status.alias("status"), left_name, right_name)
 
 
+def version_changes(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys whose rows differ between two versions of a table, null key parts compared like any value.
+
+    Per key the multisets of whole rows are compared (nulls equal). ``change`` is
+    ``inserted`` (only the newer version has the key), ``deleted`` (only the older
+    one has it) or ``updated``; ``old_rows`` and ``new_rows`` count the key's rows.
+    Only keys, fingerprints and counts cross the shuffle, combined in each task first.
+    """
+    def counted(df, old, new):
+        return df.select(*keys, *row_fingerprint(older.columns), F.lit(old).alias("_old"), F.lit(new).alias("_new"))
+
+    per_row = counted(older, 1, 0).union(counted(newer, 0, 1)).groupBy(*keys, "_h1", "_h2").agg(
+        F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    per_key = per_row.groupBy(*keys).agg(F.sum("_old").alias("old_rows"), F.sum("_new").alias("new_rows"),
+                                         F.max(F.col("_old") != F.col("_new")).alias("_differs"))
+    change = F.when(F.col("old_rows") == 0, "inserted").when(F.col("new_rows") == 0, "deleted").otherwise("updated")
+    return per_key.where("_differs").select(*keys, change.alias("change"), "old_rows", "new_rows")
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys held by more than one row, with the row count and whether all rows are identical.
 

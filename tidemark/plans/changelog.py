@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import times
@@ -53,9 +53,13 @@ SELECT * FROM lobby_stats_changes WHERE idLobbyGame IS NOT NULL AND idPlayer IS
 """
 
 
-def quarantine_null_key_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Change rows of valid batches with a null key part, and which part is null."""
-    return quarantine_null_keys(_valid(spark, tables_dir), MATCH_KEYS)
+def quarantine_null_key_changes(spark: SparkSession, tables_dir: str, counted: Observation | None = None) -> DataFrame:
+    """Change rows of valid batches with a null key part, and which part is null.
+
+    Whatever writes the rows also counts them: ``counted`` then holds ``set_aside``.
+    """
+    rows = quarantine_null_keys(_valid(spark, tables_dir), MATCH_KEYS)
+    return rows.observe(counted or Observation("quarantine"), F.count(F.lit(1)).alias("set_aside"))
 
 
 QUARANTINE_NULL_KEY_CHANGES_SQL = f"""

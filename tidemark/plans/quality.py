@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import parse_event_time
 from tidemark.operators.changes import all_present
-from tidemark.operators.reconcile import compare_keyed_multisets, duplicate_keys, unknown_references
+from tidemark.operators.reconcile import compare_keyed_multisets, duplicate_keys, unknown_references, version_changes
 from tidemark.plans.sqltext import BRONZE_COLUMNS, cols, event_time_sql
 from tidemark.session import read_table
 from tidemark.tables import MATCH_KEYS, TIME_COL, bronze_schema
@@ -128,3 +128,23 @@ SELECT idMedal, count(*) AS rows, count(DISTINCT idPlayer) AS players FROM playe
 WHERE idMedal IS NOT NULL AND NOT EXISTS (SELECT 1 FROM medals m WHERE m.idMedal = pm.idMedal)
 GROUP BY idMedal
 """
+
+
+def bronze_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys inserted, updated and deleted between two kept versions of the bronze table."""
+    return version_changes(read_table(spark, tables_dir, "lobby_stats_bronze"),
+                           read_table(spark, tables_dir, "lobby_stats_bronze_next"), MATCH_KEYS)
+
+
+BRONZE_VERSION_DIFF_SQL = f"""
+WITH rows AS (
+  SELECT {cols(BRONZE_COLUMNS)}, count(*) FILTER (WHERE v = 1) AS o, count(*) FILTER (WHERE v = 2) AS n
+  FROM (SELECT {cols(BRONZE_COLUMNS)}, 1 AS v FROM lobby_stats_bronze
+        UNION ALL SELECT {cols(BRONZE_COLUMNS)}, 2 FROM lobby_stats_bronze_next)
+  GROUP BY {cols(BRONZE_COLUMNS)}
+)
+SELECT idLobbyGame, idPlayer,
+       CASE WHEN sum(o) = 0 THEN 'inserted' WHEN sum(n) = 0 THEN 'deleted' ELSE 'updated' END AS change,
+       CAST(sum(o) AS BIGINT) AS old_rows, CAST(sum(n) AS BIGINT) AS new_rows
+FROM rows GROUP BY 1, 2 HAVING bool_or(o <> n)
+"""
