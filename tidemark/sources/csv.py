@@ -1,8 +1,8 @@
 """CSV datasets: one dialect for writing and reading, strict typing and header checks.
 
 Snapshots and change batches are CSV with a header. Writer and reader share
-one dialect: quotes doubled inside quoted values, spaces kept, times written
-to the microsecond. Typed reads take every field as text first and convert it
+one dialect: quotes doubled inside quoted values, spaces kept, nulls as empty
+fields and empty text as a pair of quotes, times written to the microsecond. Typed reads take every field as text first and convert it
 with explicit rules, so a value that does not fit its type becomes null instead
 of being guessed at, and ``3.0`` in an integer column (as some writers emit
 for integer columns holding nulls) still reads as 3.
@@ -38,8 +38,11 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": MICROS,
     "timestampFormat": MICROS,
 }
+# An empty field is null and a quoted empty field is empty text, as the writer puts them. Spark's
+# reader takes every value equal to its null text as null, so that must be a text no file holds.
 READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\x00null",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",

@@ -12,7 +12,7 @@ from tidemark.functions.times import format_batch_label, parse_event_time
 from tidemark.operators.changes import tag_changes
 from tidemark.sources import storage
 from tidemark.sources.batches import LandedBatch, change_folder
-from tidemark.sources.csv import read_text_fields, write_csv
+from tidemark.sources.csv import write_csv
 from tidemark.tables import TIME_COL
 
 _OWNER = "_owner-"
@@ -21,10 +21,12 @@ _OWNER = "_owner-"
 def land_micro_batch(df: DataFrame, root: str, table: str, owner: str) -> LandedBatch | None:
     """Land one micro-batch's rows as a batch named after their greatest time.
 
-    The batch folder carries a hidden marker naming the micro-batch (written
-    before the folder is moved into place), so a micro-batch that runs again
-    lands nothing twice. If another micro-batch already landed a batch with
-    the same label, the two are combined into one batch of that label.
+    The rows are staged under the micro-batch's own name. The first micro-batch of
+    a label moves its staged folder into place whole; a later one adds its part
+    files to that folder one by one and never touches those that lie there. A
+    hidden marker then names the micro-batch as landed. After a stop at any step,
+    the same micro-batch run again moves what is still staged, so no row is lost
+    or landed twice.
     """
     spark = df.sparkSession
     base = root.rstrip("/")
@@ -36,19 +38,19 @@ def land_micro_batch(df: DataFrame, root: str, table: str, owner: str) -> Landed
     target = f"{base}/{relative}"
     if storage.exists(spark, f"{target}/{_OWNER}{owner}"):
         return LandedBatch(summary["label"], relative, int(summary["n"]))
-    staging = f"{base}/_staging/{uuid.uuid4().hex}"
-    owners = [owner]
-    rows = df
+    staged = f"{base}/_staging/{table}-{owner}"
+    if not storage.exists(spark, staged):
+        attempt = f"{base}/_staging/{uuid.uuid4().hex}"
+        write_csv(df, attempt)
+        storage.rename(spark, attempt, staged)
     if storage.exists(spark, target):
-        owners += [n[len(_OWNER):] for n in storage.list_names(spark, target) if n.startswith(_OWNER)]
-        earlier = read_text_fields(spark, target, df.columns)
-        rows = earlier.unionByName(df.select(*[F.col(c).cast("string") for c in df.columns]))
-    write_csv(rows, staging)
-    for name in owners:
-        storage.touch(spark, f"{staging}/{_OWNER}{name}")
-    if storage.exists(spark, target):
-        storage.rename(spark, target, f"{base}/_replaced/{uuid.uuid4().hex}/{relative}")
-    storage.rename(spark, staging, target)
+        for name in storage.list_names(spark, staged):
+            if name.startswith("part-"):
+                storage.rename(spark, f"{staged}/{name}", f"{target}/{name}")
+        storage.touch(spark, f"{target}/{_OWNER}{owner}")
+    else:
+        storage.touch(spark, f"{staged}/{_OWNER}{owner}")
+        storage.rename(spark, staged, target)
     return LandedBatch(summary["label"], relative, int(summary["n"]))
 
 
