@@ -7,7 +7,7 @@ from pyspark.sql import Observation
 from tidemark.operators.reconcile import version_changes
 from tidemark.plans.changelog import quarantine_null_key_changes
 from tidemark.session import fresh_run_root, table_path
-from tidemark.sources import lake, storage
+from tidemark.sources import batches, lake, storage
 from tidemark.sources.csv import read_text_fields, scan_csv_typed, write_csv
 from tidemark.streaming.apply import run_stream_apply
 from tidemark.streaming.land import land_micro_batch
@@ -52,6 +52,21 @@ def test_empty_text_and_null_stay_apart_in_csv(spark):
     assert sorted(map(tuple, scan_csv_typed(spark, path, rows.schema).collect())) == sorted(map(tuple, rows.collect()))
 
 
+def test_a_large_snapshot_file_is_split_without_newlines_in_values(spark):
+    root = fresh_run_root(spark, "t-split")
+    rows = spark.range(200_000).selectExpr("id", "repeat('x', 40) AS v").coalesce(1)
+    batches.write_snapshot(rows, root, "t")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        whole = batches.read_snapshot(spark, root, "t", rows.schema)
+        split = batches.read_snapshot(spark, root, "t", rows.schema, multi_line=False)
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 1
+        assert split.count() == split.distinct().count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def land(spark, root, label, rows):
     write_csv(spark.createDataFrame(rows, "g bigint, p bigint, dtCreatedAt string, v string, Op string"),
               f"{root}/raw/cdc/src/{label}.csv")

@@ -179,13 +179,15 @@ class MissingSchema(ValueError):
 
 
 def bootstrap_tables(spark: SparkSession, root: str, namespace: str, lake_tables_root: str,
-                     schemas: dict[str, StructType], bucket_by: dict | None = None) -> DataFrame:
+                     schemas: dict[str, StructType], bucket_by: dict | None = None,
+                     multi_line: bool = True) -> DataFrame:
     """Create a typed lake table from each snapshot folder, unless the table exists.
 
     Every folder's schema is checked (present, and header matching) before
     anything is written; a folder without a schema fails the run. Tables
     already in the namespace are left untouched. Tables named in ``bucket_by``
-    are bucketed on those key columns (for later merges). Returns per folder:
+    are bucketed on those key columns (for later merges). Without ``multi_line``
+    large files are split over tasks, but no value may hold a newline. Returns per folder:
     name, whether it was created, and its row count and first-column sum.
     """
     folders = storage.list_dirs(spark, f"{root.rstrip('/')}/{batches.FULL_LOAD}")
@@ -200,7 +202,7 @@ def bootstrap_tables(spark: SparkSession, root: str, namespace: str, lake_tables
     lake.ensure_namespace(spark, namespace)
     parts = []
     for name in folders:
-        df = batches.read_snapshot(spark, root, name, schemas[name])
+        df = batches.read_snapshot(spark, root, name, schemas[name], multi_line)
         created = lake.create_table_if_absent(df, namespace, name, f"{lake_tables_root}/{name}",
                                               bucket_by=(bucket_by or {}).get(name, ()))
         stored = spark.table(lake.qualified(namespace, name))
@@ -222,11 +224,12 @@ def validate_headers(spark: SparkSession, root: str, schemas: dict[str, StructTy
 
 
 def bulk_load_csv(spark: SparkSession, files: dict[str, str], namespace: str, location: str,
-                  schemas: dict[str, StructType]) -> DataFrame:
+                  schemas: dict[str, StructType], multi_line: bool = True) -> DataFrame:
     """Create each declared table if absent and append its CSV dataset, binding columns by header name.
 
     Integer text such as ``3.0`` loads as 3; values that do not fit their type
-    load as null; every row is appended, repeats included. Returns per table
+    load as null; every row is appended, repeats included. Without ``multi_line``
+    large files are split over tasks, but no value may hold a newline. Returns per table
     its row count and first-column sum after the load.
     """
     lake.ensure_namespace(spark, namespace, location)
@@ -237,7 +240,7 @@ def bulk_load_csv(spark: SparkSession, files: dict[str, str], namespace: str, lo
         if not spark.catalog.tableExists(f"{namespace}.{name}"):
             spark.catalog.createTable(target, path=f"{location}/{name}", source="parquet", schema=schema)
         header = header_of(spark, path)
-        text = read_text_fields(spark, path, header)
+        text = read_text_fields(spark, path, header, multi_line)
         by_name = {c.lower(): c for c in header}
         missing = [c for c in schema.fieldNames() if c.lower() not in by_name]
         if missing:

@@ -125,6 +125,9 @@ def scan_change_log(spark: SparkSession, root: str, table: str, schema: StructTy
     return typed.withColumn(FILE_COL, relative).withColumn(BATCH_TIME_COL, batch_time_from_path(F.col(FILE_COL)))
 
 
-def read_snapshot(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
-    """Read a table's snapshot with its declared schema (the header must match)."""
-    return scan_csv_typed(spark, f"{root.rstrip('/')}/{snapshot_folder(table)}", schema)
+def read_snapshot(spark: SparkSession, root: str, table: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """Read a table's snapshot with its declared schema (the header must match).
+
+    Without ``multi_line`` large files are split over tasks, but no value may hold a newline.
+    """
+    return scan_csv_typed(spark, f"{root.rstrip('/')}/{snapshot_folder(table)}", schema, multi_line)
