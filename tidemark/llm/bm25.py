@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import TOKEN_MASK, find_words, hash_words, read_texts, small_batches
+from tidemark.llm.words import TOKEN_MASK, find_words, frees_memory, hash_words, read_texts, small_batches
 from tidemark.session import materialize, read_table
 
 K1, B = 1.2, 0.75
@@ -53,6 +53,7 @@ def read_postings(column: pa.Array) -> Postings:
 def term_counts(documents: DataFrame) -> DataFrame:
     """(term, documents, words): documents with each term; the row without term counts all documents and words."""
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = read_postings(batch["text"])
@@ -68,6 +69,7 @@ def term_counts(documents: DataFrame) -> DataFrame:
 def query_terms(queries: DataFrame) -> DataFrame:
     """(query_id, terms): the distinct terms of each query."""
 
+    @frees_memory
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = read_postings(batch["text"])
@@ -219,6 +221,7 @@ def search_shards(documents: DataFrame, asked: DataFrame, counts: DataFrame, tot
     sent = documents.sparkSession.sparkContext.broadcast(
         Queries(table["query_id"].to_numpy(), vocabulary, weight, ends, values, total["words"] / total["documents"]))
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = sent.value
         for batch in batches:

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.words import frees_memory
 from tidemark.session import read_table
 
 MARKUP = re.compile(
@@ -210,6 +211,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     rendered like others. Other columns are ignored.
     """
 
+    @frees_memory
     def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = [None if html is None else render(html) for html in batch["html"].to_pylist()]

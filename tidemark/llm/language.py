@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import by_slices, find_words, hash_words, read_texts, small_batches
+from tidemark.llm.words import by_slices, find_words, frees_memory, hash_words, read_texts, small_batches
 from tidemark.session import materialize, read_table
 
 BUCKETS = 1 << 16
@@ -39,6 +39,7 @@ def train_words(documents: DataFrame) -> tuple[list[str], np.ndarray]:
     languages = [r[0] for r in documents.where("lang IS NOT NULL AND text IS NOT NULL").groupBy("lang").count()
                  .orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(languages, pa.string())
         for batch in small_batches(batches):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.ngram_join import LETTERS
 from tidemark.llm.setjoin import TokenOrder, frequent_tokens, may_match, prefixes, similar
 from tidemark.llm.words import (
-    STEP, Lines, distinct_sets, find_lines, find_words, hash_words, read_texts, scramble, shingles, small_batches,
+    STEP, Lines, distinct_sets, find_lines, find_words, frees_memory, hash_words, read_texts, scramble, shingles, small_batches,
 )
 from tidemark.session import materialize, read_table
 
@@ -41,6 +41,7 @@ def line_lists(documents: DataFrame, width: int, percent: int) -> DataFrame:
     order = documents.sparkSession.sparkContext.broadcast(TokenOrder(
         frequent_tokens(documents, lambda batch: line_tokens(batch["text"], width)[2])))
 
+    @frees_memory
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             lines, line, token = line_tokens(batch["text"], width)
@@ -65,6 +66,7 @@ def line_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     themselves aren't shuffled. The more lines are wanted, the more others pass.
     """
 
+    @frees_memory
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.unique(bit_of(batch["doc_id"].to_numpy(), batch["line"].to_numpy()))
@@ -78,6 +80,7 @@ def line_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
         bitmap[bucket - 1] = np.frombuffer(bits, np.uint8)
     sent = documents.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
+    @frees_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             texts = read_texts(batch["text"])
@@ -99,6 +102,7 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     ``sum`` is the checksum of the line's text, ``same`` says that both sets are equal.
     """
 
+    @frees_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "left"):
             sides = []

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import by_slices, find_words, hash_words, read_texts, small_batches
+from tidemark.llm.words import by_slices, find_words, frees_memory, hash_words, read_texts, small_batches
 from tidemark.session import read_table
 
 BUCKETS = 512
@@ -31,6 +31,7 @@ def fit_topics(documents: DataFrame, topics: int, sample_size: int, rounds: int
     step = max(1, documents.count() // sample_size)
     chosen = documents.where(F.pmod(F.xxhash64("doc_id", F.lit("topics")), F.lit(step)) == 0)
 
+    @frees_memory
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             counts, _ = word_counts(batch["text"])

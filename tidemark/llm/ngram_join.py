@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.setjoin import TokenOrder, frequent_tokens, may_match, prefixes, similar
-from tidemark.llm.words import distinct_sets, find_words, fingerprints, hash_words, read_texts, shingles, small_batches
+from tidemark.llm.words import (
+    distinct_sets, find_words, fingerprints, frees_memory, hash_words, read_texts, shingles, small_batches,
+)
 from tidemark.session import materialize, read_table
 
 LETTERS = np.arange(256, dtype=np.uint8)
@@ -29,6 +31,7 @@ def document_tokens(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarra
 def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
     """(doc_id, n, a, b): size and 128-bit fingerprint of each document's shingle set."""
 
+    @frees_memory
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = distinct_sets(*document_tokens(batch["text"], width), batch.num_rows)
@@ -46,6 +49,7 @@ def prefix_lists(documents: DataFrame, width: int, percent: int) -> DataFrame:
     order = documents.sparkSession.sparkContext.broadcast(TokenOrder(
         frequent_tokens(documents, lambda batch: document_tokens(batch["text"], width)[1])))
 
+    @frees_memory
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             first = prefixes(*document_tokens(batch["text"], width), batch.num_rows, percent, order.value)
@@ -60,6 +64,7 @@ def prefix_lists(documents: DataFrame, width: int, percent: int) -> DataFrame:
 def verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Those pairs (u, v) of documents whose shingle sets are similar enough."""
 
+    @frees_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "left"):
             sides = []

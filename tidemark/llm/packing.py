@@ -13,6 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.words import frees_memory
 from tidemark.session import read_table
 
 CACHED_WORDS = 1 << 19
@@ -137,6 +138,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, size: int = 2048,
     are ignored.
     """
 
+    @frees_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _tokenizer(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()

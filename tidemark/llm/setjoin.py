@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import Sets, small_batches
+from tidemark.llm.words import Sets, frees_memory, small_batches
 
 # The order knows the counts of so many tokens at most: 4 MB to each task, whatever
 # the corpus. All others count as rare, which costs time at worst, never a match.
@@ -36,6 +36,7 @@ def frequent_tokens(texts: DataFrame, tokens_of: Callable[[pa.RecordBatch], np.n
     counted, which leaves little to shuffle.
     """
 
+    @frees_memory
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, size=4 << 20):
             token, count = np.unique(tokens_of(batch), return_counts=True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -79,19 +79,33 @@ def slices(column: pa.Array, size: int = 1 << 20) -> Iterator[slice]:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of text.
-
-    Python workers outlive their tasks, so unused Arrow memory is given back at the end.
-    """
+    """The same rows in batches of about ``size`` bytes of text."""
     for batch in batches:
         for part in slices(batch[column], size):
             yield batch.slice(part.start, part.stop - part.start)
+
+
+def free_memory() -> None:
+    """Give unused memory back to the machine: Python workers outlive their tasks and keep it otherwise."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()  # NumPy's share
+
+
+def frees_memory(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """The same function over a partition's batches; when it has ended, and dropped its arrays, their memory is given back."""
+
+    @wraps(function)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        free_memory()
+
+    return run
 
 
 def by_slices(function: Callable[[pa.Array], pa.Array], column: pa.Array, kind: pa.DataType) -> pa.Array:
     """The function's values for a text column, worked out about a megabyte at a time."""
     parts = [function(column[part]) for part in slices(column)]
+    free_memory()
     return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
 
