@@ -67,6 +67,20 @@ def test_a_large_snapshot_file_is_split_without_newlines_in_values(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_a_large_change_batch_is_split_without_newlines_in_values(spark):
+    root = fresh_run_root(spark, "t-split-log")
+    rows = spark.range(200_000).selectExpr("id", "repeat('x', 40) AS v", "'I' AS Op").coalesce(1)
+    write_csv(rows, f"{root}/raw/cdc/src/2024-06-20 10_00_00.csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        split = batches.scan_change_log(spark, root, "src", rows.drop("Op").schema, multi_line=False)
+        assert split.rdd.getNumPartitions() > 1
+        assert split.select("id").distinct().count() == split.count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def land(spark, root, label, rows):
     write_csv(spark.createDataFrame(rows, "g bigint, p bigint, dtCreatedAt string, v string, Op string"),
               f"{root}/raw/cdc/src/{label}.csv")

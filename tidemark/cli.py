@@ -19,6 +19,9 @@ SESSION_SETTINGS = ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
                     "spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
+SPLIT_HELP = "read large CSV files in several tasks; no value may hold a newline"
+
+
 def session() -> SparkSession:
     spark = SparkSession.builder.appName("tidemark").getOrCreate()
     for key in SESSION_SETTINGS:
@@ -50,6 +53,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> dic
     p.add_argument("--namespace", required=True)
     p.add_argument("--tables-root", required=True)
     p.add_argument("--bucket", action="append", help="table=col1,col2 to bucket a table on its key")
+    p.add_argument("--split-files", action="store_true", help=SPLIT_HELP)
 
     p = sub.add_parser("extract", help="land source rows after the high-water mark as a batch of inserts")
     p.add_argument("--source-table", required=True)
@@ -65,6 +69,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> dic
     p.add_argument("--table-root", required=True)
     p.add_argument("--mode", choices=[CDC, UPSERT], default=CDC)
     p.add_argument("--replay", action="store_true", help="merge batch by batch after the recorded progress")
+    p.add_argument("--split-files", action="store_true", help=SPLIT_HELP)
 
     p = sub.add_parser("resample", help="append resampled copies of n players' rows to a table")
     p.add_argument("--table", required=True)
@@ -76,6 +81,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> dic
     p.add_argument("--namespace", required=True)
     p.add_argument("--location", required=True)
     p.add_argument("--schema", action="append", help="name=schema.json; default: the bundled schema of that name")
+    p.add_argument("--split-files", action="store_true", help=SPLIT_HELP)
     p.add_argument("files", nargs="+")
 
     args = parser.parse_args(argv)
@@ -88,7 +94,8 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> dic
         folders = jobs.storage.list_dirs(spark, f"{args.root.rstrip('/')}/{batches.FULL_LOAD}")
         schemas = {name: jobs.bronze_schema_for(name) for name in folders}
         buckets = {t: tuple(c.split(",")) for t, c in _pairs(args.bucket).items()}
-        rows = jobs.bootstrap_tables(spark, args.root, args.namespace, args.tables_root, schemas, buckets).collect()
+        rows = jobs.bootstrap_tables(spark, args.root, args.namespace, args.tables_root, schemas, buckets,
+                                     multi_line=not args.split_files).collect()
         return {"tables": [{"table_name": r["table_name"], "created": r["created"], "row_count": r["row_count"]}
                            for r in rows]}
     if args.job == "extract":
@@ -100,7 +107,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> dic
         # The change batches carry the lake table's columns; read them with its types.
         lake.register_existing(spark, args.namespace, args.lake_table, args.table_root)
         schema = spark.table(lake.qualified(args.namespace, args.lake_table)).schema
-        log = batches.scan_change_log(spark, args.root, args.table, schema)
+        log = batches.scan_change_log(spark, args.root, args.table, schema, multi_line=not args.split_files)
         if args.replay:
             result = jobs.replay_change_batches(spark, args.namespace, args.lake_table, args.table_root, log)
         else:
@@ -112,7 +119,8 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> dic
     files = _pairs(args.files)
     given = _pairs(args.schema)
     schemas = {name: schema_from_file(given[name]) if name in given else load_schema(name) for name in files}
-    rows = jobs.bulk_load_csv(spark, files, args.namespace, args.location, schemas).collect()
+    rows = jobs.bulk_load_csv(spark, files, args.namespace, args.location, schemas,
+                              multi_line=not args.split_files).collect()
     return {"tables": [{"table_name": r["table_name"], "row_count": r["row_count"]} for r in rows]}
 
 

@@ -100,13 +100,14 @@ def batch_files(spark: SparkSession, root: str, table: str, after=None) -> DataF
 
 
 def scan_change_log(spark: SparkSession, root: str, table: str, schema: StructType, op_col: str = "Op",
-                    after=None) -> DataFrame:
+                    after=None, multi_line: bool = True) -> DataFrame:
     """Read the table's change batches with the table schema plus the change code.
 
     Files not named as batch times are skipped before reading. With ``after``
     (a time), only batches later than it are read: the file list is filtered
     before the scan, so earlier batches cost nothing. Rows get ``sourceFile``
-    (the path under ``root``) and ``batchTime``.
+    (the path under ``root``) and ``batchTime``. Without ``multi_line`` large
+    files are split over tasks, but no value may hold a newline.
     """
     base = root.rstrip("/")
     # The list of batch files is metadata (one row per file), read on the driver as any file scan does.
@@ -116,7 +117,7 @@ def scan_change_log(spark: SparkSession, root: str, table: str, schema: StructTy
         empty = spark.createDataFrame([], StructType(list(schema.fields)).add(op_col, "string"))
         return empty.withColumn(FILE_COL, F.lit(None).cast("string")).withColumn(
             BATCH_TIME_COL, F.lit(None).cast("timestamp_ntz"))
-    text = read_text_fields(spark, [f"{base}/{p}" for p in paths], names)
+    text = read_text_fields(spark, [f"{base}/{p}" for p in paths], names, multi_line)
     located = text.withColumn(FILE_COL, F.col("_metadata.file_path"))
     typed = apply_types(located, schema)
     # The batch's path under the root: a batch folder's part files all map to the folder.
