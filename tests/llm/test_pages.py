@@ -14,6 +14,14 @@ from tidemark.llm.language import identify_pages
     ("<head><title>t</title></head><script>if (a</b>c) '<p>'</script>x<style>p{}</style><i hidden>n</i> y", "x y"),
     ("<div style='display: none'><p>no</div><!-- <p>no --><pre>a  b\n c</pre>", "a  b\n c"),
     ("<div>" * 3000 + "deep", "deep"), ("a <b>b</b>c<div>d</div>e", "a bc\nd\ne"), ("<script>never closed", ""),
+    ("<head><title>t</title><body>shown", "shown"), ("<head><meta charset=x><p>shown", "shown"), ("<html><head>\n<title>t</title>\nshown", "shown"),
+    ("<head><noscript><img src=x>no</noscript><title>t</title></head>shown", "shown"),
+    ('<p title="a hidden gem">a</p><i data-x="style=display:none">b</i><b class=x hidden>no</b>', "a\n\nb"),
+    ('<i STYLE="color: red; display:none !important">no</i><i style="display:inline" hidden>a</i>', "a"),
+    ('<ol data-start=5 start="2"><li>a</ol>', "2. a"),
+    ("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math> holds", "so x=2 holds"),
+    ("<svg><title/><defs><text>no</text></defs><path d='M0'/><text x=1>May</text><text>June</text></svg>end", "May\nJune\nend"),
+    ("<svg><defs><p>shown", "shown"), ("<textarea>\na <b> &amp;\n c</textarea>", "a <b> &\n c"), ("a<textarea hidden>no</textarea>", "a"),
 ])
 def test_render(html, text):
     assert render(html) == text

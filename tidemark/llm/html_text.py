@@ -16,13 +16,18 @@ from tidemark.session import read_table
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.DOTALL)
 SPACES = re.compile(r"[ \t\n\f\r]+")
-HIDING = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*["']?[^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-START = re.compile(r"""\bstart\s*=\s*["']?(\d{1,9})""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/=>][^\s/=>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+START = re.compile(r"\s*(\d{1,9})")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-UNSEEN = {"head", "script", "style", "template", "title", "noscript", "object", "iframe", "svg", "math", "select",
-          "datalist", "audio", "video", "canvas", "textarea"}
-RAW = {"script", "style", "title", "textarea", "iframe"}
+UNSEEN = {"head", "script", "style", "template", "title", "noscript", "object", "iframe", "select",
+          "datalist", "audio", "video", "canvas"}
+RAW = {"script", "style", "title", "textarea", "iframe", "noscript"}
+# Any other tag, and any text, ends a head that is still open.
+IN_HEAD = {"html", "head", "title", "base", "basefont", "bgsound", "link", "meta", "script", "style", "template", "noscript", "noframes"}
+# Parts of drawings and formulas that aren't shown where they stand, and parts that hold HTML again.
+UNDRAWN = {"defs", "desc", "metadata", "symbol", "clippath", "mask", "pattern", "marker", "annotation", "annotation-xml"}
+HOLDS_HTML = {"foreignobject", "desc", "title", "mi", "mo", "mn", "ms", "mtext", "annotation-xml"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Blocks with an empty line around them, and blocks that only start a line.
 APART = {"p", "blockquote", "pre", "ul", "ol", "dl", "figure", "table", "hr", *HEADINGS}
@@ -40,6 +45,29 @@ ENDS = {
         "li", "dt", "dd", "td", "th", "tr", "thead", "tbody", "tfoot", "caption", "html", "body"}},
 }
 
+# Tags that end a drawing or formula that is still open.
+ENDS_DRAWING = HEADINGS | {
+    "b", "big", "blockquote", "body", "br", "center", "code", "dd", "div", "dl", "dt", "em", "embed", "head", "hr", "i", "img",
+    "li", "listing", "menu", "meta", "nobr", "ol", "p", "pre", "ruby", "s", "small", "span", "strong", "strike", "sub", "sup",
+    "table", "tt", "u", "ul", "var"}
+
+
+def read_attributes(source: str) -> dict[str, str]:
+    """Attributes by lower-case name; the first of equal names counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def hides(attributes: dict[str, str]) -> bool:
+    """Whether the hidden attribute or the inline style hides an element; a display in the style overrides the attribute."""
+    style = {}
+    for declaration in attributes.get("style", "").lower().split(";"):
+        name, _, value = declaration.partition(":")
+        style[name.strip()] = value.replace("!", " ").strip().split(" ")[0]
+    return style.get("display", "none" if "hidden" in attributes else "") == "none" or style.get("visibility") == "hidden"
+
 
 class Flow:
     """Text of one flow of blocks: a page or a table cell."""
@@ -75,10 +103,11 @@ class Flow:
 
 
 class Element:
-    __slots__ = ("name", "hidden", "flow", "number", "rows")
+    __slots__ = ("name", "hidden", "flow", "drawing", "number", "rows")
 
-    def __init__(self, name: str, hidden: bool, flow: Flow):
+    def __init__(self, name: str, hidden: bool, flow: Flow, drawing: bool = False):
         self.name, self.hidden, self.flow = name, hidden, flow
+        self.drawing = drawing  # what it holds is SVG or MathML
         self.number: int | None = None  # the next number of an ordered list
         self.rows: list[list[str]] = []  # finished cells of a table
 
@@ -120,6 +149,8 @@ class Page:
             parent.flow.line(2)
         elif name in BLOCKS and not element.hidden:
             parent.flow.line(2 if name in APART and not self.counts.get("li") else 1)
+        elif name == "text" and element.drawing and not element.hidden:
+            parent.flow.line(1)
 
     def close_through(self, names: set[str], limits: set[str]) -> None:
         """End the nearest open element of those names, and what it holds, unless a limit stands between."""
@@ -131,7 +162,13 @@ class Page:
             if self.open[at].name in limits:
                 return
 
-    def start(self, name: str, attributes: str) -> None:
+    def start(self, name: str, source: str) -> bool:
+        """Take in a start tag; tells whether an element is open now."""
+        if self.open[-1].name == "head" and name not in IN_HEAD:
+            self.close()
+        if name in ENDS_DRAWING:
+            while self.open[-1].drawing:
+                self.close()
         if name in ENDS:
             names, limits = ENDS[name]
             if any(self.counts.get(x) for x in names):
@@ -142,21 +179,27 @@ class Page:
                 parent.flow.breaks, parent.flow.space = parent.flow.breaks + 1, False
             elif not parent.hidden and name == "hr":
                 parent.flow.line(2)
-            return
-        hidden = parent.hidden or name in UNSEEN or bool(attributes and HIDING.search(attributes))
-        element = Element(name, hidden, parent.flow)
+            return False
+        if parent.drawing and source.endswith("/"):
+            return False
+        attributes = read_attributes(source) if source.strip() else {}
+        hidden = parent.hidden or name in UNSEEN or (parent.drawing and name in UNDRAWN) or (bool(attributes) and hides(attributes))
+        drawing = name in ("svg", "math") or (parent.drawing and name not in HOLDS_HTML)
+        element = Element(name, hidden, parent.flow, drawing)
         self.open.append(element)
         self.counts[name] = self.counts.get(name, 0) + 1
         if hidden:
-            return
+            return True
         if name in ("td", "th") and self.counts.get("table"):
             element.flow = Flow()
         elif name == "tr" and self.counts.get("table"):
             next(e for e in reversed(self.open) if e.name == "table").rows.append([])
         elif name in BLOCKS:
             element.flow.line(2 if name in APART and not self.counts.get("li") else 1)
+        elif name == "text" and drawing:
+            element.flow.line(1)
         if name == "ol":
-            start = START.search(attributes or "")
+            start = START.match(attributes.get("start", ""))
             element.number = int(start[1]) if start else 1
         elif name == "li":
             lists = [e for e in self.open if e.name in ("ul", "ol", "menu")]
@@ -165,6 +208,7 @@ class Page:
                 mark, lists[-1].number = f"{lists[-1].number}.", lists[-1].number + 1
             element.flow.put("  " * max(0, len(lists) - 1) + mark)
             element.flow.space = True
+        return True
 
     def end(self, name: str) -> None:
         if self.counts.get(name):
@@ -177,6 +221,8 @@ def render(html: str) -> str:
     while at < size:
         tag = MARKUP.search(html, at)
         words = html[at:tag.start() if tag else size]
+        if page.open[-1].name == "head" and words.strip(" \t\n\f\r"):
+            page.close()
         here = page.open[-1]
         if words and not here.hidden:
             here.flow.text(unescape(words) if "&" in words else words, bool(page.counts.get("pre")))
@@ -189,10 +235,12 @@ def render(html: str) -> str:
         if tag[1]:
             page.end(name)
             continue
-        page.start(name, tag[3])
-        if name in RAW:  # its content isn't markup
+        if page.start(name, tag[3]) and name in RAW:  # its content isn't markup
             stop = re.compile(rf"</{name}", re.I).search(html, at)
-            at = stop.start() if stop else size
+            end = stop.start() if stop else size
+            if name == "textarea" and end > at and not page.open[-1].hidden:
+                page.open[-1].flow.text(unescape(html[at:end]).removeprefix("\n"), True)
+            at = end
     while len(page.open) > 1:
         page.close()
     return page.open[0].flow.result()
@@ -203,8 +251,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks start lines, paragraphs and headings stand between empty lines, list
     items carry a dash or their number, and table cells are padded into columns.
-    Scripts, styles, the head, form choices and elements hidden by attribute or
-    inline style are left out. End tags that HTML lets authors omit are implied.
+    Text fields, drawings and formulas give the text that they show. Scripts,
+    styles, the head, form choices and elements hidden by attribute or inline
+    style are left out. End tags that HTML lets authors omit are implied.
 
     Odd input: null html gives null, html without visible text an empty string;
     unclosed and misnested tags never fail. Repeated rows and null ids are
