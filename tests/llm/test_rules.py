@@ -59,6 +59,69 @@ def test_licenses(spark, text, licenses):
     assert scan_licenses(documents(spark, [text])).first().licenses == licenses
 
 
+FREE = """# This {0} is free software{1} you can redistribute it and/or modify
+# it under the terms of the GNU {2}General Public License as published by
+# the Free Software Foundation{3} version {4} of the License{5}.
+#
+# This {0} is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU {2}General Public License for more details.
+"""
+LATER = ", or\n# (at your option) any later version"
+APACHE = """   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at
+
+       http://www.apache.org/licenses/LICENSE-2.0
+
+   Unless required by applicable law or agreed to in writing, software
+   distributed under the License is distributed on an "AS IS" BASIS,
+   WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+   See the License for the specific language governing permissions and
+   limitations under the License.
+"""
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies.
+"""
+BSD_2 = BSD + """2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+BSD_3 = BSD_2 + """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+"""
+CC = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+
+
+@pytest.mark.parametrize("text, licenses", [
+    (FREE.format("program", ":", "", ", either", "3", LATER), ["GPL-3.0-or-later"]),
+    (FREE.format("program", ";", "", "; either", "2", LATER), ["GPL-2.0-or-later"]),
+    (FREE.format("program", ";", "", ";", "2", ""), ["GPL-2.0-only"]),
+    (FREE.format("library", ";", "Lesser ", "; either", "2.1", LATER), ["LGPL-2.1-or-later"]),
+    (FREE.format("program", ":", "Affero ", ", either", "3", LATER), ["AGPL-3.0-or-later"]),
+    (APACHE, ["Apache-2.0"]), (MPL, ["MPL-2.0"]), (MIT, ["MIT"]), (ISC, ["ISC"]), (BSD_2, ["BSD-2-Clause"]), (BSD_3, ["BSD-3-Clause"]),
+    (CC.format(""), ["CC-BY-4.0"]), (CC.format("-ShareAlike"), ["CC-BY-SA-4.0"]), (CC.format("-NonCommercial"), ["CC-BY-NC-4.0"]),
+    (CC.format("-NoDerivatives"), ["CC-BY-ND-4.0"]), (CC.format("-NonCommercial-ShareAlike"), ["CC-BY-NC-SA-4.0"]),
+    (CC.format("-NonCommercial-NoDerivatives"), ["CC-BY-NC-ND-4.0"]),
+    ("Released under the GNU General Public License, version 2.\nReleased under the GNU General Public License, version 3.\n"
+     "Released under the GNU General Public License, version 2.", ["GPL-2.0-only", "GPL-3.0-only"]),
+])
+def test_published_headers(spark, text, licenses):
+    assert scan_licenses(documents(spark, [text])).first().licenses == licenses
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCUMENTS)
     assert judge_documents(empty).count() == 0 and scan_licenses(empty).count() == 0
