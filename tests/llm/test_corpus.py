@@ -1,17 +1,25 @@
 """Quality model, mixing and the whole pipeline."""
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import DOCUMENTS, ODD, documents, prose
+from tests.llm.support import DOCUMENTS, ODD, VOCABULARY, documents, prose
 from tidemark.llm.mixing import mix_documents, rake
-from tidemark.llm.quality_model import classify, train
+from tidemark.llm.quality_model import classify, pair_codes, train
 
 
 def test_model_is_a_distribution(spark):
-    chance = 2.0 ** -train(documents(spark, [prose(k, 300) for k in range(5)])).reshape(-1, 46)
-    assert np.allclose(chance.sum(axis=1), 1, atol=1e-3)
+    grams, unknown, _ = train(documents(spark, [prose(k, 300) for k in range(5)]))
+    found = {r.gram: r for r in grams.collect()}
+    words = np.array([g for g, r in found.items() if r.chance], np.int64).view(np.uint64)
+    for first in words:
+        rest = found[int(first.view(np.int64))].link
+        pairs = pair_codes(np.full(len(words), first), words).view(np.int64)
+        chance = [found[int(w)].chance + (found[int(p)].link if int(p) in found else 0) for w, p in zip(words.view(np.int64), pairs)]
+        assert np.isclose((2.0 ** (np.array(chance) + unknown + rest)).sum() + len(words) * 2.0 ** (unknown + rest), 1, atol=1e-3)
 
 
 def test_classifier_tells_held_out_noise_apart(spark):
@@ -21,6 +29,26 @@ def test_classifier_tells_held_out_noise_apart(spark):
     assert sum(found[k] for k in range(40, 60)) >= 18 and not any(found[k] for k in range(60, 80))
 
 
+def test_classifier_rejects_ordinary_words_out_of_order(spark):
+    def sentences(seed):  # made up: each word is followed by one of three others
+        rng, at, words = random.Random(seed), 0, []
+        for _ in range(200):
+            words.append(VOCABULARY[at])
+            at = (at * 3 + rng.randrange(1, 4)) % len(VOCABULARY)
+        return words
+
+    shuffled = [random.Random(k).sample(sentences(k), 200) for k in range(60, 70)]
+    texts = [sentences(k) for k in range(60)] + shuffled + [[w] * 200 for w in VOCABULARY[2:8]]
+    labels = spark.createDataFrame([(k, 1) for k in range(40)], "doc_id long, quality int")
+    found = {r.doc_id: r.accepted for r in classify(documents(spark, [" ".join(t) for t in texts]), labels).collect()}
+    assert sum(found[k] for k in range(40, 60)) >= 18 and not any(found[k] for k in range(60, 76))
+
+
+def test_model_grows_with_the_text(spark):
+    sizes = [train(documents(spark, [" ".join(f"w{k}" for k in range(n))]))[0].count() for n in (1000, 10000)]
+    assert sizes == [2002, 20002]
+
+
 def test_classifier_on_odd_rows(spark):
     labels = spark.createDataFrame([(7, 1), (None, 1)], "doc_id long, quality int")
     found = classify(documents(spark, ODD).withColumn("threshold", F.lit("own")), labels)
