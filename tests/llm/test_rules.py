@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, ODD, documents, prose, split_words
 from tidemark.llm.licenses import HINTS, RULES, SENTENCES, scan_licenses
@@ -33,6 +34,13 @@ def test_unusual_texts_are_rejected(spark):
     assert kept == {k: k < 20 for k in range(21)}
 
 
+@pytest.mark.parametrize("lang", ["fi", None])
+def test_unusual_texts_of_any_language_are_rejected(spark, lang):
+    texts = [prose(k, 200) for k in range(20)] + [" ".join(w.upper() + "!!" for w in prose(90, 200).split())]
+    rows = documents(spark, texts).withColumn("lang", F.lit(lang).cast("string"))
+    assert {r.doc_id: r.kept for r in judge_documents(rows).collect()} == {k: k < 20 for k in range(21)}
+
+
 def test_every_known_sentence_has_a_hint():
     notices = {"under cc by", "under creative"}
     for sentence in SENTENCES:

@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import materialize, read_table
 
-# Frequent words of each language, most frequent first.
-COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "with"],
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "ist"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un"],
-}
-
 # Classes of characters, each with a pattern for runs of everything outside it.
 # All others (lower-case letters, scripts without case) are a class as well.
 OUTSIDE = {
@@ -25,6 +17,7 @@ OUTSIDE = {
     "marks": r"""[^.,;:!?'"()\-]+""",
 }
 
+COMMON = 12  # words of each language whose shares are compared
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
@@ -34,6 +27,20 @@ def characters_left(text: Column, outside: str) -> Column:
     return F.length(F.regexp_replace(text, outside, "")).cast("long")
 
 
+def split_words(text: Column) -> Column:
+    return F.array_remove(F.split(F.translate(text, "\t\n\x0b\x0c\r", "     "), " "), "")
+
+
+def common_words(documents: DataFrame) -> DataFrame:
+    """(lang, common): the most frequent words of each language, counted over all its documents."""
+    counted = (documents.where("lang IS NOT NULL").select("lang", F.explode(split_words(F.col("text"))).alias("word"))
+               .groupBy("lang", "word").agg(F.count("*").alias("n")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    return (counted.withColumn("place", place).where(F.col("place") <= COMMON).groupBy("lang")
+            .agg(F.transform(F.sort_array(F.collect_list(F.struct("place", "word"))),
+                             lambda x: F.concat(F.lit(" "), x["word"], F.lit(" "))).alias("common")))
+
+
 def text_counts(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, lang, and the counts that the rules judge."""
     # Positions (from 1) of the 8-word runs found twice or more, in text order.
@@ -43,7 +50,8 @@ def text_counts(documents: DataFrame) -> DataFrame:
           x -> x.at)) END"""
     texts = (
         documents.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
-        .withColumn("words", F.array_remove(F.split(F.translate("text", "\t\n\x0b\x0c\r", "     "), " "), ""))
+        .join(F.broadcast(common_words(documents)), "lang", "left")  # one row for each language
+        .withColumn("words", split_words(F.col("text")))
         .withColumn("lines", F.filter(F.split("text", "\n", -1), lambda x: F.trim(F.translate(x, "\t\x0b\x0c\r", "    ")) != ""))
         .withColumn("runs", F.expr("CASE WHEN size(words) > 8 THEN transform(sequence(1, size(words) - 7), "
                                    "i -> xxhash64(slice(words, i, 8))) END"))
@@ -54,7 +62,7 @@ def text_counts(documents: DataFrame) -> DataFrame:
     chars = {name: characters_left(F.col("text"), outside) for name, outside in OUTSIDE.items()}
     counted = (
         texts.select(
-            "doc_id", "lang", F.length("text").cast("long").alias("n_chars"), "repeated_at",
+            "doc_id", "lang", "common", F.length("text").cast("long").alias("n_chars"), "repeated_at",
             F.size("words").cast("long").alias("n_words"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             separated.alias("separated"), *[c.alias(name) for name, c in chars.items()])
@@ -63,27 +71,24 @@ def text_counts(documents: DataFrame) -> DataFrame:
             "coalesce(aggregate(transform(repeated_at, (at, k) -> "
             "least(8, coalesce(get(repeated_at, k + 1) - at, 8))), 0, (a, x) -> a + x), 0)").cast("long"))
         .withColumn("chars", F.array(*chars, F.col("n_chars") - sum(F.col(c) for c in chars))))
-    known = F.create_map(*[x for lang, words in COMMON_WORDS.items()
-                           for x in (F.lit(lang), F.array(*[F.lit(f" {w} ") for w in words]))])
-    counted = counted.withColumn("common", known[F.col("lang")])
-    hits = [((F.length("separated") - F.length(F.replace(F.col("separated"), F.get("common", F.lit(k)), F.lit(""))))
-             / F.length(F.get("common", F.lit(k)))).cast("long") for k in range(12)]
+    hits = [F.coalesce(((F.length("separated") - F.length(F.replace(F.col("separated"), F.get("common", F.lit(k)), F.lit(""))))
+             / F.length(F.get("common", F.lit(k)))).cast("long"), F.lit(0).cast("long")) for k in range(COMMON)]
     counted = counted.withColumn("hits", F.array(*hits))
     return counted.select(
-        "doc_id", F.when(F.col("common").isNotNull(), F.col("lang")).alias("lang"), "n_words", "word_chars",
+        "doc_id", "lang", "n_words", "word_chars",
         F.col("symbols").alias("n_symbols"), "n_dup_lines", "n_repeat_words", "chars",
         F.when(F.col("common").isNotNull(), F.concat("hits", F.array(
             F.col("n_words") - F.aggregate("hits", F.lit(0).cast("long"), lambda a, x: a + x)))).alias("words"))
 
 
 def distance(counts: str, reference: str) -> Column:
-    """Jensen-Shannon distance (0 to 1) of two histograms given as arrays of counts."""
-    return F.expr(f"""
+    """Jensen-Shannon distance (0 to 1) of two histograms given as arrays of counts; null if one is missing."""
+    return F.when(F.col(counts).isNotNull() & F.col(reference).isNotNull(), F.expr(f"""
         sqrt(greatest(0D, aggregate(zip_with(
           transform({counts}, x -> x / greatest(1D, aggregate({counts}, 0D, (a, y) -> a + y))),
           transform({reference}, x -> x / greatest(1D, aggregate({reference}, 0D, (a, y) -> a + y))),
           (p, q) -> (if(p > 0, p * log2(2 * p / (p + q)), 0D) + if(q > 0, q * log2(2 * q / (p + q)), 0D)) / 2),
-          0D, (a, x) -> a + x)))""")
+          0D, (a, x) -> a + x)))"""))
 
 
 def judge_documents(documents: DataFrame, max_char_distance: float = 0.2, max_word_distance: float = 0.3,
@@ -94,8 +99,9 @@ def judge_documents(documents: DataFrame, max_char_distance: float = 0.2, max_wo
     the words lie in 8-word runs found twice or more. Of the others, each is
     compared with the documents of its language that pass the base rules: the
     shares of character classes, and the shares of the language's most common
-    words. Texts of under ``min_judged_words`` words say too little for that and
-    are kept, as are texts whose language has no list of common words.
+    words, which are counted over all its documents. Texts without a language are
+    compared with the characters of all documents. Texts of under
+    ``min_judged_words`` words say too little for a comparison and are kept.
 
     Odd input: a null text has no words and fails the base rules. Repeated rows
     are judged alike. Other columns are ignored.
@@ -103,13 +109,17 @@ def judge_documents(documents: DataFrame, max_char_distance: float = 0.2, max_wo
     counts = materialize(text_counts(documents), "text-counts").withColumn("base_failed", F.expr(
         f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"))
     totals = [F.array(*[F.sum(F.get(c, F.lit(k))) for k in range(n)]).alias(f"usual_{c}")
-              for c, n in (("chars", len(OUTSIDE) + 1), ("words", 13))]
-    usual = counts.where("NOT base_failed AND lang IS NOT NULL").groupBy("lang").agg(*totals)
-    judged = (counts.join(F.broadcast(usual), "lang", "left")  # one row for each language with a word list
+              for c, n in (("chars", len(OUTSIDE) + 1), ("words", COMMON + 1))]
+    passing = counts.where("NOT base_failed")
+    usual = passing.where("lang IS NOT NULL").groupBy("lang").agg(*totals).unionByName(
+        passing.agg(totals[0]).select(F.lit(None).cast("string").alias("lang"), "usual_chars"), allowMissingColumns=True)
+    usual = usual.withColumnRenamed("lang", "lang_of")
+    judged = (counts.join(F.broadcast(usual), F.col("lang").eqNullSafe(F.col("lang_of")), "left")  # one row for each language
               .withColumn("char_distance", distance("chars", "usual_chars"))
               .withColumn("word_distance", distance("words", "usual_words")))
-    usual_use = ((F.col("n_words") < min_judged_words) | F.col("word_distance").isNull()
-                 | ((F.col("char_distance") <= max_char_distance) & (F.col("word_distance") <= max_word_distance)))
+    usual_use = (F.col("n_words") < min_judged_words) | (
+        F.coalesce(F.col("char_distance") <= max_char_distance, F.lit(True))
+        & F.coalesce(F.col("word_distance") <= max_word_distance, F.lit(True)))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & usual_use).alias("kept"), "char_distance", "word_distance")
 
