@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import DOCUMENTS, ODD, VOCABULARY, documents, prose
-from tidemark.llm.mixing import mix_documents, rake
+from tidemark.llm.mixing import fit_topics, mix_documents, rake, word_counts
 from tidemark.llm.quality_model import classify, pair_codes, train
 
 
@@ -57,6 +58,14 @@ def test_classifier_on_odd_rows(spark):
     assert classify(spark.createDataFrame([], DOCUMENTS), labels).count() == 0
 
 
+def test_topics_come_from_all_documents(spark):
+    copies, rare = [prose(0, 60)] * 3000, [" ".join(f"rare{(k + j) % 40}" for j in range(30)) for k in range(5)]
+    weights, centres = fit_topics(documents(spark, copies + [prose(k, 60) for k in range(1, 3000)] + rare), 8)
+    assert len(np.unique(centres, axis=0)) == 8 and np.isclose(weights.max(), np.log(6005 / 1), atol=1e-3)
+    counts, _ = word_counts(pa.array(rare))
+    assert (weights[(counts > 0).all(axis=0)] < weights.max()).all()
+
+
 def test_rake_meets_all_targets():
     tokens = np.random.default_rng(0).uniform(10, 100, (4, 3, 5))
     targets = [np.array([0.3, 0.3, 0.2, 0.2]), np.array([0.4, 0.3, 0.3]), np.full(5, 0.2)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import by_slices, find_words, frees_memory, hash_words, read_texts, small_batches
-from tidemark.session import read_table
+from tidemark.session import materialize, read_table
 
 BUCKETS = 512
 OTHER = "(other)"
@@ -26,28 +26,62 @@ def word_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.log1p(np.bincount(at, minlength=len(sizes) * BUCKETS).reshape(-1, BUCKETS)).astype(np.float32), sizes
 
 
-def fit_topics(documents: DataFrame, topics: int, sample_size: int, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket weights and topic centres, by spherical k-means over about ``sample_size`` documents."""
-    step = max(1, documents.count() // sample_size)
-    chosen = documents.where(F.pmod(F.xxhash64("doc_id", F.lit("topics")), F.lit(step)) == 0)
+def text_vectors(documents: DataFrame) -> DataFrame:
+    """(v): the word counts of every text with words, as the bytes of BUCKETS 32-bit numbers."""
 
     @frees_memory
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            counts, _ = word_counts(batch["text"])
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.list_(pa.float32()))], ["v"])
-
-    found = chosen.select("text").mapInArrow(vectors, "v array<float>").limit(2 * sample_size).toArrow()["v"].to_pylist()
-    if not found:
-        return np.ones(BUCKETS, np.float32), np.zeros((topics, BUCKETS), np.float32)
-    found = np.array(sorted(found), np.float32)
-    weights = np.log((1 + len(found)) / (1 + (found > 0).sum(axis=0))).astype(np.float32)
-    found = _unit(found * weights)
-    centres = found[np.random.default_rng(0).choice(len(found), topics, replace=len(found) < topics)]
+            counts, sizes = word_counts(batch["text"])
+            counts = np.ascontiguousarray(counts[sizes > 0])
+            fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * BUCKETS), len(counts), [None, pa.py_buffer(counts)])
+            yield pa.RecordBatch.from_arrays([fixed.cast(pa.binary())], ["v"])
+
+    return documents.select("text").mapInArrow(vectors, "v binary")
+
+
+def read_vectors(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, BUCKETS)
+
+
+def add_up(vectors: DataFrame, function: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """Sum of the whole numbers that the function gives for each batch of vectors; ``size`` numbers reach the driver."""
+
+    @frees_memory
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            total += function(read_vectors(batch["v"])).ravel()
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
+
+    found = vectors.mapInArrow(part, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(size, np.int64)
+    out[found["at"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def fit_topics(documents: DataFrame, topics: int, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket weights and topic centres, by spherical k-means over all documents, from distinct texts as first centres."""
+    vectors = materialize(text_vectors(documents), "topic-vectors").withColumn("h", F.xxhash64("v"))
+    first = [r.h for r in vectors.select("h").distinct().orderBy("h").limit(topics).collect()]
+    centres = np.zeros((topics, BUCKETS), np.float32)
+    if not first:
+        return np.ones(BUCKETS, np.float32), centres
+    chosen = vectors.where(F.col("h").isin(first)).groupBy("h").agg(F.min("v").alias("v")).orderBy("h").toArrow()
+    vectors = vectors.select("v")
+    having = add_up(vectors, lambda x: np.append((x > 0).sum(axis=0), len(x)), BUCKETS + 1)
+    weights = np.log((1 + having[-1]) / (1 + having[:-1])).astype(np.float32)
+    centres[:len(chosen)] = _unit(read_vectors(chosen["v"]) * weights)
     for _ in range(rounds):
-        nearest = (found @ centres.T).argmax(axis=1)
-        sums = np.stack([found[nearest == k].sum(axis=0) for k in range(topics)])
-        centres = np.where(sums.any(axis=1, keepdims=True), _unit(sums), centres)
+
+        def sums(x: np.ndarray, centres: np.ndarray = centres) -> np.ndarray:
+            x = _unit(x * weights)
+            nearest, whole = (x @ centres.T).argmax(axis=1), np.rint(x * (1 << 20)).astype(np.int64)  # adds up alike in any order
+            return np.stack([whole[nearest == k].sum(axis=0) for k in range(topics)])
+
+        found = add_up(vectors, sums, topics * BUCKETS).reshape(topics, BUCKETS)
+        centres = np.where(found.any(axis=1, keepdims=True), _unit(found), centres).astype(np.float32)
     return weights, centres
 
 
@@ -55,9 +89,9 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
-def with_topics(documents: DataFrame, topics: int = 8, sample_size: int = 2000) -> DataFrame:
-    """The documents with their number of words and a topic learnt from a bounded sample of them."""
-    weights, centres = fit_topics(documents, topics, sample_size)
+def with_topics(documents: DataFrame, topics: int = 8) -> DataFrame:
+    """The documents with their number of words and a topic learnt from all of them."""
+    weights, centres = fit_topics(documents, topics)
     turned = (weights[:, None] * centres.T).astype(np.float32)
 
     names = pa.array([f"topic {k}" for k in range(topics)])
