@@ -119,5 +119,5 @@ def project_restamp(df: DataFrame, columns: Sequence[str], now, time_col: str =
 
     stamp = floor_to_second(F.lit(now).cast("timestamp_ntz"))
     if as_text:
-        stamp = F.date_format(stamp, "yyyy-MM-dd HH:mm:ss")
+        stamp = F.substring(stamp.cast("string"), 1, 19)  # date_format would pass through the session's time zone
     return df.select(*[stamp.alias(c) if c == time_col else F.col(c) for c in columns])

@@ -15,12 +15,12 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.times import parse_event_time, text_time_after_prefilter
 from tidemark.operators.changes import all_present, any_null, latest_changes, latest_per_key, tag_changes, valid_batches
-from tidemark.operators.merge import CDC, actions_from_batches, actions_from_changes, apply_actions
+from tidemark.operators.merge import CDC, actions_from_batches, actions_from_changes, apply_actions, effective_actions
 from tidemark.sources import batches, lake, storage
 from tidemark.sources.csv import apply_types, first_mismatch, header_of, read_text_fields
 from tidemark.sources.files import landed_mark, list_files
 from tidemark.session import materialize
-from tidemark.tables import BATCH_TIME_COL, FILE_COL, MATCH_KEYS, OP_COL, TIME_COL, load_schema
+from tidemark.tables import BATCH_TIME_COL, FILE_COL, MATCH_KEYS, OP_COL, PART_FILE_COL, TIME_COL, load_schema
 
 
 @dataclass
@@ -38,28 +38,46 @@ def _set_aside(spark: SparkSession, table_root: str, rows: DataFrame) -> int:
     return spark.read.parquet(path).count()
 
 
-def _merge_into_lake(spark: SparkSession, namespace: str, table: str, table_root: str, actions: DataFrame,
-                     set_aside: int, merged_now: DataFrame | None = None) -> MergeResult:
+def file_names(changes: DataFrame) -> DataFrame:
+    """The files that changes were read from: part files where they are known, else whole batches."""
+    name = PART_FILE_COL if PART_FILE_COL in changes.columns else FILE_COL
+    return changes.select(F.col(name).alias(FILE_COL))
+
+
+def without_files(changes: DataFrame, done: DataFrame | None) -> DataFrame:
+    """The changes from files that ``done`` doesn't name."""
+    if done is None:
+        return changes
+    name = PART_FILE_COL if PART_FILE_COL in changes.columns else FILE_COL
+    return changes.join(done.select(F.col(FILE_COL).alias(name)), name, "left_anti")
+
+
+def merge_into_lake(spark: SparkSession, namespace: str, table: str, table_root: str, actions: DataFrame,
+                    set_aside: int, merged_now: DataFrame | None = None, keys=MATCH_KEYS) -> MergeResult:
     """Materialise the action table, merge it into the current version and publish the result.
 
-    ``merged_now`` names the batches this merge applies; they join the record inside
-    the new version, so that one switch publishes the rows and the record together.
+    In a table cut into parts, actions that change nothing are dropped first, and only
+    the parts that hold the others' keys are written anew. ``merged_now`` names the files
+    this merge applies; they join the record inside the new version, so that one switch
+    publishes the rows and the record together.
     """
     actions = materialize(actions, "actions")
-    rows = actions.count()
-    if rows == 0:
-        # Nothing to merge: keep the current version instead of rewriting the table.
+    in_parts = lake.read_ranges(spark, table_root) is not None
+    if in_parts:
+        rows = lake.read_parts_with(spark, namespace, table, table_root, actions)
+        actions = materialize(effective_actions(rows, actions, keys), "effective-actions")
+    count = actions.count()
+    if count == 0 and (merged_now is None or without_files(merged_now, lake.merged_batches(spark, namespace, table)).isEmpty()):
+        # Nothing to merge: keep the current version.
         return MergeResult(lake.current_location(spark, namespace, table), set_aside, 0)
-    current = spark.table(lake.qualified(namespace, table))
-    bucket_by, buckets = lake.read_layout(spark, table_root)
-    merged = apply_actions(current, actions, MATCH_KEYS, partitions=buckets or None)
-    path = lake.next_version_path(spark, table_root)
-    lake.write_version(merged, path, bucket_by, buckets, clustered=True)
-    if merged_now is not None:
-        earlier = lake.merged_batches(spark, namespace, table)
-        lake.record_batches(merged_now if earlier is None else merged_now.union(earlier), path)
-    lake.switch_to(spark, namespace, table, path)
-    return MergeResult(path, set_aside, rows)
+    if in_parts:
+        path = lake.rewrite_parts(spark, namespace, table, table_root, actions,
+                                  lambda rows: apply_actions(rows, actions, keys), merged_now)
+        return MergeResult(path, set_aside, count)
+    _, buckets = lake.read_layout(spark, table_root)
+    merged = apply_actions(spark.table(lake.qualified(namespace, table)), actions, keys, partitions=buckets or None)
+    path = lake.publish_version(merged, namespace, table, table_root, clustered=True, merged_now=merged_now)
+    return MergeResult(path, set_aside, count)
 
 
 def apply_change_log(spark: SparkSession, namespace: str, table: str, table_root: str, changes: DataFrame,
@@ -69,8 +87,8 @@ def apply_change_log(spark: SparkSession, namespace: str, table: str, table_root
     Only files named as batch times count. Changes with a null key part are
     set aside (written beside the table and counted), never merged. The latest
     change per key is the greatest time (nulls last), then the latest batch.
-    The new table is written as a new version and the catalog switched to it;
-    a rerun after a stop, or a second run, gives the same table.
+    The new table is written as a new version, which also names the files merged, and
+    the catalog switched to it; a rerun after a stop, or a second run, gives the same table.
     """
     lake.register_existing(spark, namespace, table, table_root)
     valid = valid_batches(changes)
@@ -78,7 +96,7 @@ def apply_change_log(spark: SparkSession, namespace: str, table: str, table_root
     latest = latest_changes(valid.where(all_present(MATCH_KEYS)))
     columns = spark.table(lake.qualified(namespace, table)).columns
     actions = actions_from_changes(latest, MATCH_KEYS, columns, OP_COL, mode)
-    return _merge_into_lake(spark, namespace, table, table_root, actions, set_aside)
+    return merge_into_lake(spark, namespace, table, table_root, actions, set_aside, file_names(valid))
 
 
 def replay_change_batches(spark: SparkSession, namespace: str, table: str, table_root: str,
@@ -88,21 +106,18 @@ def replay_change_batches(spark: SparkSession, namespace: str, table: str, table
     Each batch is reduced to its latest change per key and the batches are
     folded per key in ascending batch time (see ``actions_from_batches``), which
     equals one merge per batch but costs a single pass. The new version names the
-    batches merged so far, so a restart continues after them, and a batch that
-    lands late under an older label is still merged.
+    files merged so far, so a restart continues after them, and a batch that lands
+    late under an older label, or files that are added to a merged one, still count.
     """
     lake.register_existing(spark, namespace, table, table_root)
-    done = lake.merged_batches(spark, namespace, table)
-    valid = valid_batches(changes)
-    if done is not None:
-        valid = valid.join(done, FILE_COL, "left_anti")
+    valid = without_files(valid_batches(changes), lake.merged_batches(spark, namespace, table))
     keyed = valid.where(all_present(MATCH_KEYS))
     per_batch = latest_per_key(keyed, [*MATCH_KEYS, BATCH_TIME_COL], [TIME_COL])
     columns = spark.table(lake.qualified(namespace, table)).columns
     actions = actions_from_batches(per_batch, MATCH_KEYS, columns, OP_COL, BATCH_TIME_COL)
     last = valid.agg(F.max(BATCH_TIME_COL).alias("last")).first()["last"]
     set_aside = _set_aside(spark, table_root, valid.where(any_null(MATCH_KEYS)))
-    result = _merge_into_lake(spark, namespace, table, table_root, actions, set_aside, valid.select(FILE_COL))
+    result = merge_into_lake(spark, namespace, table, table_root, actions, set_aside, file_names(valid))
     result.extra["last_batch"] = last
     return result
 
@@ -265,7 +280,7 @@ def compact_log(spark: SparkSession, changes: DataFrame, out_root: str) -> tuple
     version = lake.next_version_path(spark, out_root)
     compacted = compacted_log(changes)
     compacted.write.mode("errorifexists").parquet(version)
-    lake.record_batches(valid_batches(changes).select(FILE_COL), version)
+    lake.record_batches(file_names(valid_batches(changes)), version)
     covered = valid_batches(changes).agg(F.max(BATCH_TIME_COL).alias("covered_through")).first()[0]
     manifest = spark.createDataFrame([(version, str(covered) if covered is not None else None)],
                                      "version string, covered_through string")
@@ -334,13 +349,13 @@ def apply_compacted_and_recent(spark: SparkSession, namespace: str, table: str,
     """
     lake.register_existing(spark, namespace, table, table_root)
     version, _ = compacted_coverage(spark, compacted_root)
-    valid = valid_batches(recent)
-    if version is not None:
-        valid = valid.join(lake.batches_in(spark, version), FILE_COL, "left_anti")
+    covered = None if version is None else lake.batches_in(spark, version)
+    valid = without_files(valid_batches(recent), covered)
+    merged_now = file_names(valid) if covered is None else file_names(valid).union(covered)
     set_aside = _set_aside(spark, table_root, valid.where(any_null(MATCH_KEYS)))
     columns = spark.table(lake.qualified(namespace, table)).columns
     candidates = valid.where(all_present(MATCH_KEYS)).select(*columns, OP_COL, BATCH_TIME_COL)
     if version is not None:
         candidates = spark.read.parquet(version).select(*columns, OP_COL, BATCH_TIME_COL).unionByName(candidates)
     actions = actions_from_changes(latest_changes(candidates), MATCH_KEYS, columns, OP_COL, mode)
-    return _merge_into_lake(spark, namespace, table, table_root, actions, set_aside)
+    return merge_into_lake(spark, namespace, table, table_root, actions, set_aside, merged_now)

@@ -24,7 +24,7 @@ from tidemark.functions.times import batch_time_from_path, format_batch_label
 from tidemark.sources import storage
 from tidemark.sources.csv import apply_types, read_text_fields, scan_csv_typed, write_csv
 from tidemark.sources.files import list_files, under_prefix
-from tidemark.tables import BATCH_TIME_COL, FILE_COL
+from tidemark.tables import BATCH_TIME_COL, FILE_COL, PART_FILE_COL
 
 FULL_LOAD = "raw/full-load"
 CDC = "raw/cdc"
@@ -106,7 +106,7 @@ def scan_change_log(spark: SparkSession, root: str, table: str, schema: StructTy
     Files not named as batch times are skipped before reading. With ``after``
     (a time), only batches later than it are read: the file list is filtered
     before the scan, so earlier batches cost nothing. Rows get ``sourceFile``
-    (the path under ``root``) and ``batchTime``. Without ``multi_line`` large
+    (the batch's path under ``root``), ``partFile`` (the file in it) and ``batchTime``. Without ``multi_line`` large
     files are split over tasks, but no value may hold a newline.
     """
     base = root.rstrip("/")
@@ -115,15 +115,16 @@ def scan_change_log(spark: SparkSession, root: str, table: str, schema: StructTy
     names = schema.fieldNames() + [op_col]
     if not paths:
         empty = spark.createDataFrame([], StructType(list(schema.fields)).add(op_col, "string"))
-        return empty.withColumn(FILE_COL, F.lit(None).cast("string")).withColumn(
-            BATCH_TIME_COL, F.lit(None).cast("timestamp_ntz"))
+        return empty.withColumns({FILE_COL: F.lit(None).cast("string"), PART_FILE_COL: F.lit(None).cast("string"),
+                                  BATCH_TIME_COL: F.lit(None).cast("timestamp_ntz")})
     text = read_text_fields(spark, [f"{base}/{p}" for p in paths], names, multi_line)
     located = text.withColumn(FILE_COL, F.col("_metadata.file_path"))
     typed = apply_types(located, schema)
     # The batch's path under the root: a batch folder's part files all map to the folder.
     under_root = F.regexp_extract(F.col(FILE_COL), r"(raw/cdc/.*)$", 1)
-    relative = F.regexp_replace(F.regexp_replace(under_root, "%20", " "), "/part-[^/]*$", "")
-    return typed.withColumn(FILE_COL, relative).withColumn(BATCH_TIME_COL, batch_time_from_path(F.col(FILE_COL)))
+    part = F.regexp_replace(under_root, "%20", " ")
+    typed = typed.withColumn(PART_FILE_COL, part).withColumn(FILE_COL, F.regexp_replace(part, "/part-[^/]*$", ""))
+    return typed.withColumn(BATCH_TIME_COL, batch_time_from_path(F.col(FILE_COL)))
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str, schema: StructType, multi_line: bool = True) -> DataFrame:

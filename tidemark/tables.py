@@ -18,6 +18,8 @@ MATCH_KEYS = ("idLobbyGame", "idPlayer")
 OP_COL = "Op"
 FILE_COL = "sourceFile"
 BATCH_TIME_COL = "batchTime"
+# The part file a change was read from: files may be added to a landed batch later.
+PART_FILE_COL = "partFile"
 # Order column of a change: the source row's creation time.
 TIME_COL = "dtCreatedAt"
 
