@@ -31,8 +31,8 @@ class MergeResult:
     extra: dict = field(default_factory=dict)
 
 
-def _set_aside(spark: SparkSession, table_root: str, rows: DataFrame) -> int:
-    """Write changes with a null key part beside the table (for inspection) and count them."""
+def set_rows_aside(spark: SparkSession, table_root: str, rows: DataFrame) -> int:
+    """Write rows with a null key part beside the table (for inspection) and count them."""
     path = f"{table_root}/_set_aside/{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).count()
@@ -92,7 +92,7 @@ def apply_change_log(spark: SparkSession, namespace: str, table: str, table_root
     """
     lake.register_existing(spark, namespace, table, table_root)
     valid = valid_batches(changes)
-    set_aside = _set_aside(spark, table_root, valid.where(any_null(MATCH_KEYS)))
+    set_aside = set_rows_aside(spark, table_root, valid.where(any_null(MATCH_KEYS)))
     latest = latest_changes(valid.where(all_present(MATCH_KEYS)))
     columns = spark.table(lake.qualified(namespace, table)).columns
     actions = actions_from_changes(latest, MATCH_KEYS, columns, OP_COL, mode)
@@ -116,7 +116,7 @@ def replay_change_batches(spark: SparkSession, namespace: str, table: str, table
     columns = spark.table(lake.qualified(namespace, table)).columns
     actions = actions_from_batches(per_batch, MATCH_KEYS, columns, OP_COL, BATCH_TIME_COL)
     last = valid.agg(F.max(BATCH_TIME_COL).alias("last")).first()["last"]
-    set_aside = _set_aside(spark, table_root, valid.where(any_null(MATCH_KEYS)))
+    set_aside = set_rows_aside(spark, table_root, valid.where(any_null(MATCH_KEYS)))
     result = merge_into_lake(spark, namespace, table, table_root, actions, set_aside, file_names(valid))
     result.extra["last_batch"] = last
     return result
@@ -352,7 +352,7 @@ def apply_compacted_and_recent(spark: SparkSession, namespace: str, table: str,
     covered = None if version is None else lake.batches_in(spark, version)
     valid = without_files(valid_batches(recent), covered)
     merged_now = file_names(valid) if covered is None else file_names(valid).union(covered)
-    set_aside = _set_aside(spark, table_root, valid.where(any_null(MATCH_KEYS)))
+    set_aside = set_rows_aside(spark, table_root, valid.where(any_null(MATCH_KEYS)))
     columns = spark.table(lake.qualified(namespace, table)).columns
     candidates = valid.where(all_present(MATCH_KEYS)).select(*columns, OP_COL, BATCH_TIME_COL)
     if version is not None:

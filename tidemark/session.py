@@ -72,6 +72,11 @@ def fresh_run_root(spark: SparkSession, label: str) -> str:
     return f"{lake_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def run_namespace(run_root: str) -> str:
+    """The catalog namespace for the tables of one run, named like its folder."""
+    return run_root.rsplit("/", 1)[1].replace("-", "_")
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a table stored as ``<name>.parquet`` in a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")

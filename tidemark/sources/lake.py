@@ -184,6 +184,13 @@ def create_table_if_absent(df: DataFrame, namespace: str, table: str, table_root
     return True
 
 
+def save_table(df: DataFrame, namespace: str, table: str, table_root: str, **layout) -> DataFrame:
+    """Create the table with these rows, or replace the rows it has with a new version; returns the table."""
+    if not create_table_if_absent(df, namespace, table, table_root, **layout):
+        publish_version(df, namespace, table, table_root)
+    return df.sparkSession.table(qualified(namespace, table))
+
+
 def publish_version(df: DataFrame, namespace: str, table: str, table_root: str, clustered: bool = False,
                     merged_now: DataFrame | None = None) -> str:
     """Write ``df`` as the table's next version (in the table's layout), then switch the catalog to it.
