@@ -1,10 +1,13 @@
 """HTML text and page languages; the pages are made up for the tests."""
 
+import time
+
 import pytest
 
 from tests.llm.support import documents, prose
+from tidemark.llm import language
 from tidemark.llm.html_text import extract_text, render
-from tidemark.llm.language import identify_pages
+from tidemark.llm.language import identify_pages, without_markup
 
 
 @pytest.mark.parametrize("html, text", [
@@ -27,10 +30,36 @@ def test_render(html, text):
     assert render(html) == text
 
 
+@pytest.mark.parametrize("piece, shown", [
+    ("a<b ", "a<b "), ("<head>", ""), ("</ ", "</ "), ('<a href="x" ', '<a href="x" '), ("<!-- ", ""), ("<ul><li>", None), ("<td>", ""), ("<p <", "<p <"),
+    ("<script>", ""), ("a<i>", "a")])
+def test_a_megabyte_of_open_tags_takes_seconds(piece, shown):
+    page = piece * (1_000_000 // len(piece))
+    start = time.process_time()
+    for end in ("", " '", "' >"):
+        text = render(page + end)
+        if not end and shown is not None:
+            assert text == (shown * (1_000_000 // len(piece))).strip()
+        without_markup(page + end)
+    assert time.process_time() - start < 60
+
+
+def test_wide_cells_dont_pad_the_others():
+    text = render("<table>" + "<tr><td>a<td>b" * 1000 + "<tr><td>" + "x" * 10_000 + "<td>c</table>")
+    assert len(text) < 20_000 and text.endswith("x" * 10_000 + "  c")
+
+
+def test_rare_languages_count_like_others(spark, monkeypatch):
+    monkeypatch.setattr(language, "LANGUAGES", 2)
+    words = {k: " ".join(f"{chr(97 + k)}{chr(97 + n)}" for n in range(20)) for k in range(7)}  # made-up words
+    known = spark.createDataFrame([(w, f"l{k}") for k, w in words.items() for _ in range(9 - k)], "text string, lang string")
+    pages = spark.createDataFrame([(k, None, f"<p>{w}") for k, w in words.items()], "page_id long, url string, html string")
+    assert {r.page_id: r.lang for r in identify_pages(pages, known).collect()} == {k: f"l{k}" for k in words}
+
+
 def test_extract_keeps_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None), (None, "u", "<p>x"), (1, None, None)], "page_id long, url string, html string")
-    assert sorted(map(str, extract_text(pages).collect())) == sorted(map(str, [(1, None, None), (1, None, None), (None, "u", "x")])) or \
-        extract_text(pages).count() == 3
+    assert sorted(map(tuple, extract_text(pages).collect()), key=repr) == sorted([(1, None, None), (1, None, None), (None, "u", "x")], key=repr)
     assert extract_text(pages.limit(0)).count() == 0
 
 

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import frees_memory
 from tidemark.session import read_table
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.DOTALL)
+MARKUP = re.compile("<(?=[a-zA-Z!?/])")
+NAME = re.compile(r"</?([a-zA-Z][^\s/>]*)")
+BODY = re.compile("(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>")
+MARK = re.compile("[>\"']")
 SPACES = re.compile(r"[ \t\n\f\r]+")
 ATTRIBUTE = re.compile(r"""([^\s/=>][^\s/=>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
 START = re.compile(r"\s*(\d{1,9})")
@@ -28,6 +30,8 @@ IN_HEAD = {"html", "head", "title", "base", "basefont", "bgsound", "link", "meta
 # Parts of drawings and formulas that aren't shown where they stand, and parts that hold HTML again.
 UNDRAWN = {"defs", "desc", "metadata", "symbol", "clippath", "mask", "pattern", "marker", "annotation", "annotation-xml"}
 HOLDS_HTML = {"foreignobject", "desc", "title", "mi", "mo", "mn", "ms", "mtext", "annotation-xml"}
+WIDEST = 80  # columns with longer lines aren't padded
+DEEPEST = 20  # lists within more lists aren't indented further
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Blocks with an empty line around them, and blocks that only start a line.
 APART = {"p", "blockquote", "pre", "ul", "ol", "dl", "figure", "table", "hr", *HEADINGS}
@@ -69,6 +73,59 @@ def hides(attributes: dict[str, str]) -> bool:
     return style.get("display", "none" if "hidden" in attributes else "") == "none" or style.get("visibility") == "hidden"
 
 
+class Markup:
+    """Finds the comments and tags of a page in time that grows with its length, however many stay open."""
+
+    def __init__(self, html: str):
+        self.html, self.last = html, html.rfind(">")
+        self.open: set[int] = set()  # quotes from which no tag ends
+        self.clear = (0, -1)  # a range without quotes and ends of tags, and what follows it
+
+    def body_end(self, at: int) -> int:
+        """Where the tag ends whose name ends at ``at``; -1 if it stays open."""
+        if not self.open:
+            body = BODY.match(self.html, at)
+            if body:
+                return body.end()
+        seen = []
+        while True:
+            if not self.clear[0] <= at <= self.clear[1]:
+                mark = MARK.search(self.html, at)
+                self.clear = (at, mark.start() if mark else len(self.html))
+            at = self.clear[1]
+            if self.html[at:at + 1] == ">":
+                return at + 1
+            seen.append(at)
+            to = -1 if at in self.open or at == len(self.html) else self.html.find(self.html[at], at + 1)
+            if to < 0:
+                self.open.update(seen)
+                return -1
+            at = to + 1
+
+    def next(self, at: int) -> tuple[int, int, str, bool, str]:
+        """Start and end of the next comment or tag, a tag's name, whether it is an end tag, and its attributes."""
+        while (found := MARKUP.search(self.html, at)):
+            start = found.start()
+            if self.html.startswith("<!--", start):
+                end = self.html.find("-->", start + 4)
+                return start, len(self.html) if end < 0 else end + 3, "", False, ""
+            if start > self.last:
+                at = self.html.find("<!--", start)
+                if at < 0:
+                    break
+                continue
+            name = NAME.match(self.html, start)
+            if not name:
+                return start, self.html.find(">", start) + 1, "", False, ""
+            end = self.body_end(name.end())
+            if end >= 0:
+                return start, end, name[1].lower(), self.html[start + 1] == "/", self.html[name.end():end - 1]
+            if self.html[start + 1] == "/":
+                return start, self.html.find(">", start) + 1, "", False, ""
+            at = start + 1
+        return len(self.html), len(self.html), "", False, ""
+
+
 class Flow:
     """Text of one flow of blocks: a page or a table cell."""
 
@@ -113,10 +170,11 @@ class Element:
 
 
 def aligned(rows: list[list[str]]) -> str:
-    """Cells in columns: each row's lines, padded to the widest line of their column."""
+    """Cells in columns: each row's lines, padded to the widest line of their column unless that is very wide."""
     rows = [[cell.split("\n") for cell in row] for row in rows if row]
     widths = [max(len(line) for row in rows if k < len(row) for line in row[k])
               for k in range(max(map(len, rows), default=0))]
+    widths = [w if w <= WIDEST else 0 for w in widths]
     lines = []
     for row in rows:
         for at in range(max(map(len, row))):
@@ -131,13 +189,18 @@ class Page:
     def __init__(self):
         self.open = [Element("", False, Flow())]
         self.counts: dict[str, int] = {}
+        self.lists: list[Element] = []  # the open ones
+        self.tables: list[Element] = []
 
     def close(self) -> None:
         element, parent = self.open.pop(), self.open[-1]
         name = element.name
         self.counts[name] -= 1
+        for kept in (self.lists, self.tables):
+            if kept and kept[-1] is element:
+                kept.pop()
         if name in ("td", "th") and element.flow is not parent.flow:
-            table = next((e for e in reversed(self.open) if e.name == "table"), None)
+            table = self.tables[-1] if self.tables else None
             if table and not table.hidden and not element.hidden:
                 if not table.rows:
                     table.rows.append([])
@@ -188,12 +251,16 @@ class Page:
         element = Element(name, hidden, parent.flow, drawing)
         self.open.append(element)
         self.counts[name] = self.counts.get(name, 0) + 1
+        if name in ("ul", "ol", "menu"):
+            self.lists.append(element)
+        elif name == "table":
+            self.tables.append(element)
         if hidden:
             return True
         if name in ("td", "th") and self.counts.get("table"):
             element.flow = Flow()
         elif name == "tr" and self.counts.get("table"):
-            next(e for e in reversed(self.open) if e.name == "table").rows.append([])
+            self.tables[-1].rows.append([])
         elif name in BLOCKS:
             element.flow.line(2 if name in APART and not self.counts.get("li") else 1)
         elif name == "text" and drawing:
@@ -202,11 +269,10 @@ class Page:
             start = START.match(attributes.get("start", ""))
             element.number = int(start[1]) if start else 1
         elif name == "li":
-            lists = [e for e in self.open if e.name in ("ul", "ol", "menu")]
-            mark = "-"
+            lists, mark = self.lists, "-"
             if lists and lists[-1].number is not None:
                 mark, lists[-1].number = f"{lists[-1].number}.", lists[-1].number + 1
-            element.flow.put("  " * max(0, len(lists) - 1) + mark)
+            element.flow.put("  " * min(max(0, len(lists) - 1), DEEPEST) + mark)
             element.flow.space = True
         return True
 
@@ -217,25 +283,22 @@ class Page:
 
 def render(html: str) -> str:
     """All visible text of a page, with its blocks, lists and table columns."""
-    page, at, size = Page(), 0, len(html)
+    page, at, size, markup = Page(), 0, len(html), Markup(html)
     while at < size:
-        tag = MARKUP.search(html, at)
-        words = html[at:tag.start() if tag else size]
+        start, end, name, ends, source = markup.next(at)
+        words = html[at:start]
         if page.open[-1].name == "head" and words.strip(" \t\n\f\r"):
             page.close()
         here = page.open[-1]
         if words and not here.hidden:
             here.flow.text(unescape(words) if "&" in words else words, bool(page.counts.get("pre")))
-        if tag is None:
-            break
-        at = tag.end()
-        if tag[2] is None:
+        at = end
+        if not name:
             continue
-        name = tag[2].lower()
-        if tag[1]:
+        if ends:
             page.end(name)
             continue
-        if page.start(name, tag[3]) and name in RAW:  # its content isn't markup
+        if page.start(name, source) and name in RAW:  # its content isn't markup
             stop = re.compile(rf"</{name}", re.I).search(html, at)
             end = stop.start() if stop else size
             if name == "textarea" and end > at and not page.open[-1].hidden:

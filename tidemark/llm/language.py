@@ -16,9 +16,10 @@ from tidemark.llm.words import by_slices, find_words, frees_memory, hash_words,
 from tidemark.session import materialize, read_table
 
 BUCKETS = 1 << 16
-LANGUAGES = 100  # the languages with the most documents that one model tells apart
+LANGUAGES = 100  # languages of one word model; more languages take several models
 
-UNSEEN = re.compile(r"<(script|style|head)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.DOTALL | re.IGNORECASE)
+OPENS = re.compile(r"<(?:(script|style|head)\b|(!--))?", re.IGNORECASE)
+CLOSES = {x: re.compile(rf"</{x}\s*>", re.IGNORECASE) for x in ("script", "style", "head")} | {"!--": re.compile("-->")}
 
 # Bytes as the model sees them: A-Z lower-cased; ASCII signs and digits separate words.
 PLAIN = np.arange(256, dtype=np.uint8)
@@ -26,6 +27,22 @@ PLAIN[:65] = PLAIN[91:97] = PLAIN[123:128] = 32
 PLAIN[65:91] += 32
 
 
+def without_markup(html: str) -> str:
+    """The page without tags, comments, scripts, styles and head; in linear time, however many of them stay open."""
+    parts, at, endless = [], 0, set()
+    while (found := OPENS.search(html, at)):
+        kind = (found[1] or found[2] or "").lower()
+        stop = CLOSES[kind].search(html, found.end()) if kind and kind not in endless else None
+        if kind and stop is None:
+            endless.add(kind)
+        end = stop.end() if stop else html.find(">", found.start()) + 1
+        if not end:
+            break
+        parts.append(html[at:found.start()])
+        at = end
+    return " ".join([*parts, html[at:]])
+
+
 def word_buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash bucket of every word of a batch of texts, and each text's range of words."""
     texts = read_texts(column)
@@ -34,10 +51,14 @@ def word_buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (hash_words(texts.data, words) % np.uint64(BUCKETS)).astype(np.int64), words.bounds
 
 
-def train_words(documents: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log probability of each word bucket in each of them, from all documents with a language."""
-    languages = [r[0] for r in documents.where("lang IS NOT NULL AND text IS NOT NULL").groupBy("lang").count()
-                 .orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
+def known_languages(documents: DataFrame) -> list[str]:
+    """Every language that a document has, the most frequent first."""
+    return [r[0] for r in documents.where("lang IS NOT NULL AND text IS NOT NULL").groupBy("lang").count()
+            .orderBy(F.desc("count"), "lang").collect()]
+
+
+def train_words(documents: DataFrame, languages: list[str]) -> np.ndarray:
+    """The log probability of each word bucket in each of the languages, from all documents in them."""
 
     @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,18 +75,18 @@ def train_words(documents: DataFrame) -> tuple[list[str], np.ndarray]:
     counts = np.full(max(1, len(languages)) * BUCKETS, 0.1)
     counts[cells["cell"].to_numpy()] += cells["n"].to_numpy()
     counts = counts.reshape(-1, BUCKETS)
-    return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).T.astype(np.float32).copy()
+    return np.log(counts / counts.sum(axis=1, keepdims=True)).T.astype(np.float32).copy()
 
 
-def text_likelihoods(pages: DataFrame, model: np.ndarray, weighed_words: int) -> DataFrame:
-    """The pages with ``text``: each language's log likelihood of the visible words.
+def text_likelihoods(pages: DataFrame, column: str, model: np.ndarray, weighed_words: int) -> DataFrame:
+    """The pages with a ``column`` of each language's log likelihood of the visible words.
 
     Words of one page depend on each other, so a page weighs as ``weighed_words`` words at most.
     """
     table = pages.sparkSession.sparkContext.broadcast(model)
 
     def likelihoods(html: pa.Array) -> pa.Array:
-        texts = [unescape(UNSEEN.sub(" ", x)) if x else "" for x in html.to_pylist()]
+        texts = [unescape(without_markup(x)) if x else "" for x in html.to_pylist()]
         bucket, bounds = word_buckets(pa.array(texts, pa.string()))
         total = np.zeros((len(bucket) + 1, table.value.shape[1]))
         np.cumsum(table.value[bucket], axis=0, out=total[1:])
@@ -73,7 +94,7 @@ def text_likelihoods(pages: DataFrame, model: np.ndarray, weighed_words: int) ->
         sums *= np.minimum(1, weighed_words / np.maximum(1, np.diff(bounds)))[:, None]
         return pa.array(list(sums), pa.list_(pa.float64()))
 
-    return pages.withColumn("text", F.arrow_udf(lambda x: by_slices(likelihoods, x, pa.list_(pa.float64())), "array<double>")("html"))
+    return pages.withColumn(column, F.arrow_udf(lambda x: by_slices(likelihoods, x, pa.list_(pa.float64())), "array<double>")("html"))
 
 
 def evidence(pages: DataFrame, column: str, languages: int) -> DataFrame:
@@ -97,14 +118,16 @@ def identify_pages(pages: DataFrame, documents: DataFrame, weighed_words: int =
     have no host. Without labelled documents the language is null. Repeated rows
     are judged alike; other columns are ignored.
     """
-    languages, model = train_words(documents)
+    languages = known_languages(documents)
     size = len(languages)
     address = F.lower("url")
     host = F.nullif(F.regexp_extract(address, r"^[a-z][a-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1), F.lit(""))
     code = F.regexp_extract(address, r"^[a-z][a-z0-9+.-]*://[^/?#]+/([a-z]{2})(?:[/?#-]|$)", 1)
-    seen = text_likelihoods(
-        pages.select("page_id", "url", "html", host.alias("host")), model, weighed_words).select(
-        "page_id", "url", "host", "text",
+    seen, models = pages.select("page_id", "url", "html", host.alias("host")), range(0, size, LANGUAGES)
+    for low in models:
+        seen = text_likelihoods(seen, f"text {low}", train_words(documents, languages[low:low + LANGUAGES]), weighed_words)
+    seen = seen.select(
+        "page_id", "url", "host", F.concat(F.array().cast("array<double>"), *[F.col(f"text {low}") for low in models]).alias("text"),
         F.nullif(F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})", 1)), F.lit("")).alias("declared"),
         F.nullif(F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1), F.lit("")).alias("domain"),
         F.when(code != "", F.concat(F.lit("/"), code)).otherwise(F.regexp_extract("host", r"(\.[a-z]+)$", 1)).alias("ending"))
