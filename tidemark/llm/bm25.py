@@ -20,6 +20,9 @@ BLOCK = 64  # documents that share their upper bounds
 DENSE_TERMS = 512  # a shard's most frequent terms are kept as columns
 QUERY_BATCH = 512
 QUERY_TERMS = 4_000_000  # terms of the queries that go to all shards at once: 32 MB
+FIRST_PART = 16  # one document in so many is searched first, to bound the others' search
+
+FOUND = "query long, query_id long, doc_id long, score double"
 
 # Bytes as the index sees them: A-Z lower-cased; ASCII signs separate words.
 INDEXED = np.arange(256, dtype=np.uint8)
@@ -81,7 +84,10 @@ def query_terms(queries: DataFrame) -> DataFrame:
 
 @dataclass
 class Queries:
-    """Queries for all shards: their ids, the sorted terms any of them has with their weights, and each one's terms by number."""
+    """Queries for all shards: their ids, the sorted terms any of them has with their weights, and each one's terms by number.
+
+    ``least`` are scores that each query's k best documents reach at least.
+    """
 
     ids: np.ndarray
     vocabulary: np.ndarray
@@ -89,6 +95,7 @@ class Queries:
     ends: np.ndarray
     terms: np.ndarray
     mean_words: float
+    least: np.ndarray
 
 
 def expand(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -139,27 +146,32 @@ class Shard:
         listed = query[~dense][by_term]
         lists = np.searchsorted(terms[~dense][by_term], np.arange(len(q.vocabulary) + 1))
 
-        def add(scores: np.ndarray, at: np.ndarray, term: np.ndarray, impact: np.ndarray) -> None:
-            """Add each posting's impact to the scores of the queries that have its term."""
+        def add(scores: np.ndarray, at: np.ndarray, term: np.ndarray, impact: np.ndarray, place: np.ndarray) -> None:
+            """Add each posting's impact to the scores of the queries that have its term and a place in ``scores``."""
             sizes = lists[term + 1] - lists[term]
-            cell = listed[expand(lists[term], sizes)] * scores.shape[1] + np.repeat(at, sizes)
-            scores += np.bincount(cell, np.repeat(impact, sizes), scores.size).reshape(scores.shape).astype(np.float32)
+            row, column, more = place[listed[expand(lists[term], sizes)]], np.repeat(at, sizes), np.repeat(impact, sizes)
+            if len(scores) < len(place):
+                row, column, more = row[row >= 0], column[row >= 0], more[row >= 0]
+            cell = row * scores.shape[1] + column
+            scores += np.bincount(cell, more, scores.size).reshape(scores.shape).astype(np.float32)
 
         bound = asked @ self.dense_top.T
-        add(bound, self.top_block, self.top_term, self.top_impact)
+        add(bound, self.top_block, self.top_term, self.top_impact, np.arange(size))
         scores = np.full((size, self.blocks * BLOCK), -1, np.float32)
-        best = np.zeros((size, k), np.float32)
         slack = 1e-3  # more than single precision loses
+        best = np.repeat(np.maximum(0, q.least[low:high, None] - slack).astype(np.float32), k, axis=1)
         for block in np.argsort(-bound.sum(axis=0)):
-            open_queries = bound[:, block] + slack > best[:, 0]
-            if not open_queries.any():
+            open_queries = np.flatnonzero(bound[:, block] + slack > best[:, 0])
+            if not len(open_queries):
                 continue
+            place = np.full(size, -1)
+            place[open_queries] = np.arange(len(open_queries))
             rows = slice(block * BLOCK, (block + 1) * BLOCK)
-            found = asked @ self.dense[rows].T
+            found = asked[open_queries] @ self.dense[rows].T
             at = slice(self.ends[block], self.ends[block + 1])
-            add(found, self.row[at] - block * BLOCK, self.term[at], self.impact[at])
-            scores[open_queries, rows] = found[open_queries]
-            best = np.partition(np.hstack([best, found]), BLOCK, axis=1)[:, BLOCK:]
+            add(found, self.row[at] - block * BLOCK, self.term[at], self.impact[at], place)
+            scores[open_queries, rows] = found
+            best[open_queries] = np.partition(np.hstack([best[open_queries], found]), BLOCK, axis=1)[:, BLOCK:]
         scores[:, len(self.ids):] = -1
         near_best = scores >= np.maximum(best[:, :1] - slack, slack)
         for number in np.flatnonzero(near_best.any(axis=1)):
@@ -183,8 +195,10 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     once. Terms are weighed by their document counts over the whole table. Every
     input partition is indexed in shards; a shard skips a block of documents when
     the greatest impacts of the query's terms in it can't reach the query's k-th
-    best score so far. The shards' best documents are then merged. Queries go to
-    the shards in groups of bounded size. Equal scores rank by doc_id.
+    best score so far. A 16th of the documents is searched first: a query's k-th best
+    score there bounds its search in all others, so that few shards return documents for
+    it. The shards' best documents are then merged. Queries go to the shards in groups of
+    bounded size. Equal scores rank by doc_id.
 
     Odd input: null and blank texts, rows without doc_id or query_id, and queries
     without a word in common with any document give no rows. Repeated documents are
@@ -197,13 +211,17 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     asked = materialize(query_terms(queries.select(F.col("query_id").cast("long").alias("query_id"), "text")
                                     .where("query_id IS NOT NULL AND text IS NOT NULL").distinct()), "query-terms")
     groups = -(-(asked.agg(F.sum(F.size("terms"))).first()[0] or 0) // QUERY_TERMS)
-    found = documents.sparkSession.createDataFrame([], "query long, query_id long, doc_id long, score double")
+    found = documents.sparkSession.createDataFrame([], FOUND)
     for group in range(groups if total else 0):
         part = asked.where(F.pmod(F.xxhash64("query_id", "terms"), F.lit(groups)) == group)
         used = part.select(F.explode("terms").alias("term")).distinct()
         found = found.union(search_shards(known, part, counts.join(used, "term"), total, k))
+    return best_documents(found, k).select("query_id", "rank", "doc_id", "score")
+
+
+def best_documents(found: DataFrame, k: int) -> DataFrame:
     best = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "doc_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 
 def search_shards(documents: DataFrame, asked: DataFrame, counts: DataFrame, total, k: int) -> DataFrame:
@@ -217,9 +235,20 @@ def search_shards(documents: DataFrame, asked: DataFrame, counts: DataFrame, tot
     known = vocabulary[np.minimum(values, len(vocabulary) - 1)] == asked_terms if len(vocabulary) else np.zeros(len(values), bool)
     query = np.repeat(np.arange(len(sizes)), sizes)[known]
     ends, values = np.searchsorted(query, np.arange(len(sizes) + 1)), values[known]
+    if not len(vocabulary):
+        return documents.sparkSession.createDataFrame([], FOUND)
     weight = np.log(1 + (total["documents"] - n + 0.5) / (n + 0.5))
-    sent = documents.sparkSession.sparkContext.broadcast(
-        Queries(table["query_id"].to_numpy(), vocabulary, weight, ends, values, total["words"] / total["documents"]))
+    queries = Queries(table["query_id"].to_numpy(), vocabulary, weight, ends, values, total["words"] / total["documents"], np.zeros(len(sizes)))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(FIRST_PART)) == 0
+    first = materialize(best_documents(search_part(documents.where(part), queries, k), k), "first-documents")
+    last = first.where(F.col("rank") == k).select("query", "score").toArrow()  # one row for each query of the group at most
+    queries.least[last["query"].to_numpy()] = last["score"].to_numpy()
+    return first.drop("rank").union(search_part(documents.where(~part), queries, k))
+
+
+def search_part(documents: DataFrame, asked: Queries, k: int) -> DataFrame:
+    """(query, query_id, doc_id, score): each shard's documents that may be among a query's best."""
+    sent = documents.sparkSession.sparkContext.broadcast(asked)
 
     @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,9 +266,7 @@ def search_shards(documents: DataFrame, asked: DataFrame, counts: DataFrame, tot
                             [pa.array(number), pa.array(queries.ids[number]), pa.array(ids[np.concatenate([h[1] for h in hits])]),
                              pa.array(np.concatenate([h[2] for h in hits]))], ["query", "query_id", "doc_id", "score"])
 
-    if not len(vocabulary):
-        return documents.sparkSession.createDataFrame([], "query long, query_id long, doc_id long, score double")
-    return documents.mapInArrow(run, "query long, query_id long, doc_id long, score double")
+    return documents.mapInArrow(run, FOUND)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
