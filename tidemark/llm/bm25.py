@@ -149,8 +149,9 @@ class Shard:
         def add(scores: np.ndarray, at: np.ndarray, term: np.ndarray, impact: np.ndarray, place: np.ndarray) -> None:
             """Add each posting's impact to the scores of the queries that have its term and a place in ``scores``."""
             sizes = lists[term + 1] - lists[term]
-            row, column, more = place[listed[expand(lists[term], sizes)]], np.repeat(at, sizes), np.repeat(impact, sizes)
+            row, column, more = listed[expand(lists[term], sizes)], np.repeat(at, sizes), np.repeat(impact, sizes)
             if len(scores) < len(place):
+                row = place[row]
                 row, column, more = row[row >= 0], column[row >= 0], more[row >= 0]
             cell = row * scores.shape[1] + column
             scores += np.bincount(cell, more, scores.size).reshape(scores.shape).astype(np.float32)
@@ -240,7 +241,8 @@ def search_shards(documents: DataFrame, asked: DataFrame, counts: DataFrame, tot
     weight = np.log(1 + (total["documents"] - n + 0.5) / (n + 0.5))
     queries = Queries(table["query_id"].to_numpy(), vocabulary, weight, ends, values, total["words"] / total["documents"], np.zeros(len(sizes)))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(FIRST_PART)) == 0
-    first = materialize(best_documents(search_part(documents.where(part), queries, k), k), "first-documents")
+    shards = -(-total["documents"] // (FIRST_PART * SHARD_DOCUMENTS))  # few and full: each returns k documents for a query
+    first = materialize(best_documents(search_part(documents.where(part).repartition(shards), queries, k), k), "first-documents")
     last = first.where(F.col("rank") == k).select("query", "score").toArrow()  # one row for each query of the group at most
     queries.least[last["query"].to_numpy()] = last["score"].to_numpy()
     return first.drop("rank").union(search_part(documents.where(~part), queries, k))
