@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tidemark.cli import run
 from tidemark.session import fresh_run_root
-from tidemark.sources import lake
+from tidemark.sources import batches, lake
+from tidemark.tables import load_schema
 
 
 def test_snapshot_bootstrap_extract_apply(spark):
@@ -29,3 +32,14 @@ def test_snapshot_bootstrap_extract_apply(spark):
                "--table-root", f"{root}/bronze/games"], spark)
     assert out["changes"] == 1 and out["set_aside"] == 0
     assert sorted(r["idLobbyGame"] for r in spark.table("cli_lake.games").collect()) == [1, 2]
+
+
+def test_bootstrap_cuts_a_table_into_parts(spark):
+    root = fresh_run_root(spark, "t-cli-parts")
+    players = spark.createDataFrame([(k, None) for k in range(40)], "idPlayer bigint, descCountry string")
+    columns = [f for f in load_schema("players") if f.name not in players.columns]
+    full = players.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in columns]).select(*load_schema("players").names)
+    batches.write_snapshot(full, root, "players")
+    out = run(["bootstrap", "--root", root, "--namespace", "cli_parts", "--tables-root", f"{root}/bronze", "--part", "players=idPlayer"], spark)
+    assert out["tables"][0]["row_count"] == 40
+    assert len(lake.parts_of(spark, lake.current_location(spark, "cli_parts", "players"))) == 4  # as many as shuffle partitions

@@ -53,6 +53,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> dic
     p.add_argument("--namespace", required=True)
     p.add_argument("--tables-root", required=True)
     p.add_argument("--bucket", action="append", help="table=col1,col2 to bucket a table on its key")
+    p.add_argument("--part", action="append", help="table=column to cut a table into parts, so that merges write only some")
     p.add_argument("--split-files", action="store_true", help=SPLIT_HELP)
 
     p = sub.add_parser("extract", help="land source rows after the high-water mark as a batch of inserts")
@@ -95,7 +96,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> dic
         schemas = {name: jobs.bronze_schema_for(name) for name in folders}
         buckets = {t: tuple(c.split(",")) for t, c in _pairs(args.bucket).items()}
         rows = jobs.bootstrap_tables(spark, args.root, args.namespace, args.tables_root, schemas, buckets,
-                                     multi_line=not args.split_files).collect()
+                                     multi_line=not args.split_files, part_by=_pairs(args.part)).collect()
         return {"tables": [{"table_name": r["table_name"], "created": r["created"], "row_count": r["row_count"]}
                            for r in rows]}
     if args.job == "extract":

@@ -195,13 +195,14 @@ class MissingSchema(ValueError):
 
 def bootstrap_tables(spark: SparkSession, root: str, namespace: str, lake_tables_root: str,
                      schemas: dict[str, StructType], bucket_by: dict | None = None,
-                     multi_line: bool = True) -> DataFrame:
+                     multi_line: bool = True, part_by: dict[str, str] | None = None) -> DataFrame:
     """Create a typed lake table from each snapshot folder, unless the table exists.
 
     Every folder's schema is checked (present, and header matching) before
     anything is written; a folder without a schema fails the run. Tables
     already in the namespace are left untouched. Tables named in ``bucket_by``
-    are bucketed on those key columns (for later merges). Without ``multi_line``
+    are bucketed on those key columns, tables named in ``part_by`` are cut into parts by
+    that column (merges then write only the parts that change). Without ``multi_line``
     large files are split over tasks, but no value may hold a newline. Returns per folder:
     name, whether it was created, and its row count and first-column sum.
     """
@@ -219,7 +220,7 @@ def bootstrap_tables(spark: SparkSession, root: str, namespace: str, lake_tables
     for name in folders:
         df = batches.read_snapshot(spark, root, name, schemas[name], multi_line)
         created = lake.create_table_if_absent(df, namespace, name, f"{lake_tables_root}/{name}",
-                                              bucket_by=(bucket_by or {}).get(name, ()))
+                                              bucket_by=(bucket_by or {}).get(name, ()), part_by=(part_by or {}).get(name))
         stored = spark.table(lake.qualified(namespace, name))
         first = stored.columns[0]
         parts.append(stored.agg(F.lit(name).alias("table_name"), F.lit(created).alias("created"),
