@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tidemark.sources.storage import remove_own
 
 # Settings every job expects. Times are wall-clock values without a zone
 # (TIMESTAMP_NTZ); UTC keeps the few zone-aware built-ins neutral.
@@ -86,14 +90,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str):
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def materialize(df, label: str):
+def _write_once(df: DataFrame, label: str) -> str:
+    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/tidemark-{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     This cuts the lineage (a lost executor recomputes from the written files,
     not from the whole plan) and, unlike an RDD checkpoint, computes the input
     once. The files belong to this run and live with the other checkpoints.
     """
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tidemark-{label}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(_write_once(df, label))
+
+
+@contextmanager
+def scratch_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a large table that only the block reads: its files are removed at the end."""
+    path = _write_once(df, label)
+    try:
+        yield df.sparkSession.read.parquet(path)
+    finally:
+        remove_own(df.sparkSession, path)
