@@ -1,6 +1,7 @@
 """Quality model, mixing and the whole pipeline."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import DOCUMENTS, ODD, VOCABULARY, documents, prose
+from tidemark.llm import quality_model
 from tidemark.llm.mixing import fit_topics, mix_documents, rake, word_counts
 from tidemark.llm.quality_model import classify, pair_codes, train
 
@@ -45,6 +47,46 @@ def test_classifier_rejects_ordinary_words_out_of_order(spark):
     assert sum(found[k] for k in range(40, 60)) >= 18 and not any(found[k] for k in range(60, 76))
 
 
+def test_perplexity_matches_a_plain_computation(spark, monkeypatch):
+    monkeypatch.setattr(quality_model, "KNOWN_GRAMS", 20)  # so that most words and pairs are joined
+    trusted, asked = [prose(k, 200) for k in range(6)] + [prose(0, 200)], [prose(50, 80), prose(2, 200), "unseen words only"]
+
+    def pairs_of(text):
+        words = ["<edge>", *text.split(), "<edge>"]
+        return list(zip(words, words[1:]))
+
+    def discount(n, counts):
+        n1, n2, n3, n4 = (max(1, sum(c == k for c in counts.values())) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        less = [min(k, max(0.1, k - (k + 1) * y * b / a)) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        return less[min(n, 3) - 1] if n > 0 else 0
+
+    pairs = Counter(p for t in trusted for p in pairs_of(t))
+    kinds, total = Counter(s for _, s in pairs), Counter()
+    cuts = Counter()
+    for (first, _), n in pairs.items():
+        total[first] += n
+        cuts[first] += discount(n, pairs)
+    unknown = sum(discount(k, kinds) for k in kinds.values()) / len(pairs) / (2 * len(kinds))
+
+    def bits(text, own=()):
+        out, own, used = 0.0, Counter(own), Counter(first for first, _ in own)
+        for first, second in pairs_of(text):
+            p = (kinds[second] - discount(kinds[second], kinds)) / len(pairs) + unknown if total[second] > used[second] else unknown
+            rest = cuts[first] / total[first] if total[first] > used[first] else 1
+            n = pairs[first, second] - own[first, second]
+            full = (kinds[second] - discount(kinds[second], kinds)) / len(pairs) + unknown
+            link = 1 + (n - discount(n, pairs)) / (cuts[first] * full) if n > 0 else 1
+            out -= np.log2(p * rest * link)
+        return out
+
+    scores = quality_model.score_texts(documents(spark, asked), *train(documents(spark, trusted)))
+    found = {r["text size"]: (r["text bits"], r["new bits"]) for r in scores.collect()}
+    for text in asked:
+        assert np.isclose(found[len(text.split()) + 1][0], bits(text), rtol=1e-4)
+    assert np.isclose(found[201][1], bits(asked[1], pairs_of(asked[1])), rtol=1e-4)
+
+
 def test_model_grows_with_the_text(spark):
     sizes = [train(documents(spark, [" ".join(f"w{k}" for k in range(n))]))[0].count() for n in (1000, 10000)]
     assert sizes == [2002, 20002]
@@ -52,7 +94,9 @@ def test_model_grows_with_the_text(spark):
 
 def test_classifier_on_odd_rows(spark):
     labels = spark.createDataFrame([(7, 1), (None, 1)], "doc_id long, quality int")
-    found = classify(documents(spark, ODD).withColumn("threshold", F.lit("own")), labels)
+    more = {c: F.lit("own") for c in ("threshold", "size", "links", "bits", "n")}
+    found = classify(documents(spark, ODD).withColumns(more), labels)
+    assert found.where("size = 'own' AND links = 'own' AND bits = 'own'").count() == len(ODD)
     assert found.count() == len(ODD) and found.where("accepted AND trim(text) = ''").count() == 0
     assert classify(documents(spark, ODD), labels.limit(0)).where("accepted").count() == 6
     assert classify(spark.createDataFrame([], DOCUMENTS), labels).count() == 0
