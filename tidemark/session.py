@@ -106,11 +106,22 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(_write_once(df, label))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark remove the shuffle files of finished work now.
+
+    It does so once the driver's garbage collector finds that nothing refers to
+    them, which may take half an hour on its own.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 @contextmanager
 def scratch_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for a large table that only the block reads: its files are removed at the end."""
     path = _write_once(df, label)
+    release_shuffles(df.sparkSession)
     try:
         yield df.sparkSession.read.parquet(path)
     finally:
         remove_own(df.sparkSession, path)
+        release_shuffles(df.sparkSession)
