@@ -15,8 +15,8 @@ from tidemark.llm.quality_model import classify, pair_codes, train
 
 
 def test_model_is_a_distribution(spark):
-    grams, unknown, _ = train(documents(spark, [prose(k, 300) for k in range(5)]))
-    found = {r.gram: r for r in grams.collect()}
+    grams, unknown, less = train(documents(spark, [prose(k, 300) for k in range(5)]))
+    found = {r.gram: r for r in grams.withColumn("link", quality_model.link_of(F.col("n"), less)).collect()}
     words = np.array([g for g, r in found.items() if r.chance], np.int64).view(np.uint64)
     for first in words:
         rest = found[int(first.view(np.int64))].link
