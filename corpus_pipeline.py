@@ -12,7 +12,7 @@ from tidemark.llm.mixing import mix_documents
 from tidemark.llm.ngram_join import near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality_model import classify
-from tidemark.session import materialize, read_table
+from tidemark.session import materialize, read_table, release_shuffles
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,4 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        release_shuffles(spark)
     return docs
