@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.support import DOCUMENTS, ODD, VOCABULARY, documents, prose
 from tidemark.llm import quality_model
-from tidemark.llm.mixing import fit_topics, mix_documents, rake, word_counts
+from tidemark.llm.mixing import fit_topics, mix_documents, rake, with_share, word_counts
 from tidemark.llm.quality_model import classify, pair_codes, train
 
 
@@ -110,13 +110,26 @@ def test_topics_come_from_all_documents(spark):
     assert (weights[(counts > 0).all(axis=0)] < weights.max()).all()
 
 
-def test_rake_meets_all_targets():
-    tokens = np.random.default_rng(0).uniform(10, 100, (4, 3, 5))
-    targets = [np.array([0.3, 0.3, 0.2, 0.2]), np.array([0.4, 0.3, 0.3]), np.full(5, 0.2)]
-    kept = tokens * rake(tokens, targets, 0.4)
-    for axis, target in enumerate(targets):
-        share = kept.sum(axis=tuple(a for a in range(3) if a != axis)) / kept.sum()
-        assert np.allclose(share, target, atol=1e-6)
+def test_rake_meets_all_targets(spark):
+    words = np.random.default_rng(0).integers(1000, 10000, (4, 3, 5))
+    targets = {"source": [0.3, 0.3, 0.2, 0.2], "lang": [0.4, 0.3, 0.3], "topic": [0.2] * 5}
+    cells = spark.createDataFrame([(*map(str, at), int(n)) for at, n in np.ndenumerate(words)],
+                                  "source string, lang string, topic string, n long")
+    for c, shares in targets.items():
+        cells = with_share(cells, c, {str(k): x for k, x in enumerate(shares)}, 1.0)
+    kept = rake(cells, 0.4, close=1e-7).withColumn("kept", F.col("n") * F.col("chance")).toPandas()
+    assert np.isclose(kept.kept.sum(), 0.4 * words.sum()) and kept.chance.max() <= 1
+    for c, shares in targets.items():
+        assert np.allclose(kept.groupby(c).kept.sum() / kept.kept.sum(), shares, atol=1e-6)
+
+
+def test_rare_categories_have_their_own_target(spark):
+    texts = documents(spark, [prose(k, 40) for k in range(1500)]).withColumn("lang", F.lit(None).cast("string")).withColumn(
+        "source", F.when(F.col("doc_id") < 1200, "large").otherwise(F.concat(F.lit("s"), F.col("doc_id") % 150)))
+    kept = mix_documents(texts.withColumns({c: F.lit("own") for c in ("s", "l", "t", "n", "described", "now", "of")}), keep=0.3)
+    chances = {r.source: r.p for r in kept.groupBy("source").agg(F.avg("probability").alias("p")).collect()}
+    assert len(chances) > 100 and min(p for s, p in chances.items() if s != "large") > 2 * chances["large"]
+    assert kept.where("s = 'own' AND described = 'own' AND n = 'own'").count() == kept.count()
 
 
 def test_mix_moves_towards_targets(spark):

@@ -6,14 +6,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import by_slices, find_words, frees_memory, hash_words, read_texts, small_batches
 from tidemark.session import materialize, read_table
 
 BUCKETS = 512
-OTHER = "(other)"
 MIXED_BY = ("source", "lang", "topic")
 
 
@@ -103,91 +102,79 @@ def with_topics(documents: DataFrame, topics: int = 8) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(sizes.astype(np.int64)), topic], fields=list(kind))
 
     described = F.arrow_udf(lambda x: by_slices(describe, x, kind), "struct<words: long, topic: string>")
-    return (documents.withColumn("described", described("text"))
-            .withColumn("words", F.col("described.words")).withColumn("topic", F.col("described.topic")).drop("described"))
+    found = F.col("words and topic")
+    return (documents.withColumn("words and topic", described("text"))
+            .withColumns({"words": found["words"], "topic": found["topic"]}).drop("words and topic"))
 
 
-def softened_shares(tokens: np.ndarray, power: float) -> np.ndarray:
-    """Target shares that lift small categories: each one's share to that power, brought to a sum of 1."""
-    raised = tokens ** power
-    return raised / raised.sum()
+def with_share(cells: DataFrame, column: str, targets: dict[str, float] | None, power: float) -> DataFrame:
+    """The cells with ``column``'s category as ``<column> key`` and the share of all words it should have.
 
-
-def rake(tokens: np.ndarray, targets: list[np.ndarray], keep: float, rounds: int = 200) -> np.ndarray:
-    """Sampling probability of each cell of a token table, by iterative proportional fitting.
-
-    Scales the cells along one axis after the other until the expected tokens have
-    the target shares. No probability passes 1: a category with too few tokens for
-    its share is kept whole as far as the other targets allow.
+    Without targets, each category's own share to that power, brought to a sum of 1,
+    which lifts small ones. With targets, the categories not named share what is left.
     """
-    chance = np.full(tokens.shape, keep)
-    wanted = keep * tokens.sum()
+    key, name = f"{column} key", F.col(column)
+    if targets is not None:
+        names = F.create_map(*[F.lit(x) for pair in targets.items() for x in pair]) if targets else F.lit(None)
+        share = F.when(name.isin([*targets]), names[name] if targets else None)
+        return cells.withColumns({key: F.when(share.isNotNull(), name), f"{column} share": F.coalesce(
+            share, F.lit(max(0.0, 1 - sum(targets.values())))).cast("double")})
+    sizes = cells.groupBy(name.alias(key)).agg(F.pow(F.sum("n"), F.lit(power)).alias("raised"))
+    whole = sizes.agg(F.sum("raised")).first()[0]
+    return cells.join(sizes, name.eqNullSafe(F.col(key))).withColumn(f"{column} share", F.col("raised") / F.lit(whole)).drop("raised")
+
+
+def rake(cells: DataFrame, keep: float, rounds: int = 30, close: float = 1e-3) -> DataFrame:
+    """The cells with their sampling probability ``chance``, by iterative proportional fitting.
+
+    Scales the cells (n words each) along one column after the other until the
+    expected words have the target shares. No probability passes 1: a category with
+    too few words for its share is kept whole as far as the other targets allow.
+    Every step is a grouped sum joined back, so the number of categories has no
+    limit. Ends when no probability changes by more than ``close`` in a round.
+    """
+    wanted = keep * cells.agg(F.sum("n")).first()[0]
+    cells = cells.withColumn("chance", F.lit(keep))
     for _ in range(rounds):
-        before = chance.copy()
-        for axis, target in enumerate(targets):
-            others = tuple(a for a in range(tokens.ndim) if a != axis)
-            now = (tokens * chance).sum(axis=others)
-            factor = np.divide(target * wanted, now, out=np.ones_like(now), where=now > 0)
-            chance = np.minimum(1, chance * np.expand_dims(factor, others))
-        if np.abs(chance - before).max() < 1e-9:
+        cells = cells.withColumn("before", F.col("chance"))
+        for c in MIXED_BY:
+            now = cells.groupBy(F.col(f"{c} key").alias("of")).agg(F.sum(F.col("n") * F.col("chance")).alias("now"))
+            factor = F.when(F.col("now") > 0, F.col(f"{c} share") * wanted / F.col("now")).otherwise(1.0)
+            cells = materialize(cells.join(now, F.col(f"{c} key").eqNullSafe(F.col("of")))
+                                .withColumn("chance", F.least(F.lit(1.0), F.col("chance") * factor)).drop("of", "now"), "cells")
+        if cells.agg(F.max(F.abs(F.col("chance") - F.col("before")))).first()[0] <= close:
             break
-    return chance
-
-
-def categories(documents: DataFrame, column: str, largest: int) -> list[str]:
-    """The categories with the most words; all others are mixed as one."""
-    found = (documents.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("words").alias("n"))
-             .orderBy(F.desc("n"), column).limit(largest).collect())
-    return [r[0] for r in found]
-
-
-def category(column: str, known: list[str]) -> Column:
-    return F.when(F.col(column).isin(known), F.col(column)).otherwise(OTHER)
+    return cells.drop("before")
 
 
 def mix_documents(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = 0.5,
-                  power: float = 0.7, largest: int = 100, seed: int = 0) -> DataFrame:
+                  power: float = 0.7, seed: int = 0) -> DataFrame:
     """A sample of the documents whose words match target shares by source, language and topic.
 
     ``targets`` gives shares by column and category; a column without targets takes
     the categories' own shares, softened by ``power``. About ``keep`` of all words
-    stay. The ``largest`` categories of each column are told apart, the rest count
-    as one. Adds the columns words, topic (unless there is one) and probability; a
+    stay. Adds the columns words, topic (unless there is one) and probability; a
     hash of doc_id, text and ``seed`` decides, so a repeated run keeps the same rows.
 
-    Odd input: null categories belong to the rest. A null text has no words and
-    stays with its cell's probability. Repeated rows stay or go together. An empty
-    table stays empty. Input columns words and probability are replaced.
+    Odd input: null is a category like others, or one of those not named. A null text
+    has no words and stays with its cell's probability. Repeated rows stay or go
+    together. An empty table stays empty, and without any words every row stays.
+    Input columns words and probability are replaced, all others kept.
     """
     given = "topic" in documents.columns
     described = with_topics(documents.withColumnRenamed("topic", "own topic").drop("words", "probability"))
     if given:
         described = described.drop("topic").withColumnRenamed("own topic", "topic")
-    counted = described.select(*MIXED_BY, "words").groupBy(*MIXED_BY).agg(F.sum("words").alias("words"))
-    counted = counted.persist()
-    known = {c: [*(targets or {}).get(c, categories(counted, c, largest))] for c in MIXED_BY}
-    cells = counted.groupBy(*[category(c, known[c]).alias(c) for c in MIXED_BY]).agg(F.sum("words").alias("n")).collect()
-    counted.unpersist()
-    at = {c: {name: k for k, name in enumerate([*known[c], OTHER])} for c in MIXED_BY}
-    tokens = np.zeros([len(at[c]) for c in MIXED_BY])
-    for cell in cells:
-        tokens[tuple(at[c][cell[c]] for c in MIXED_BY)] += cell["n"] or 0
-    if not tokens.any():
+    cells = materialize(described.groupBy(*MIXED_BY).agg(F.sum("words").alias("n")), "cells")
+    if not cells.agg(F.sum("n")).first()[0]:
         return described.withColumn("probability", F.lit(1.0))
-    shares = []
-    for axis, c in enumerate(MIXED_BY):
-        if c in (targets or {}):
-            share = np.array([*(targets[c][name] for name in known[c]), max(0.0, 1 - sum(targets[c].values()))])
-        else:
-            share = softened_shares(tokens.sum(axis=tuple(a for a in range(3) if a != axis)), power)
-        shares.append(share)
-    chance = rake(tokens, shares, keep)
-    rows = [(*(cell[c] for c in MIXED_BY), float(chance[tuple(at[c][cell[c]] for c in MIXED_BY)])) for cell in cells]
-    table = documents.sparkSession.createDataFrame(rows, "s string, l string, t string, probability double")
-    placed = (category("source", known["source"]) == F.col("s")) & (category("lang", known["lang"]) == F.col("l")) \
-        & (category("topic", known["topic"]) == F.col("t"))
+    for c in MIXED_BY:
+        cells = with_share(cells, c, (targets or {}).get(c), power)
+    chances = rake(materialize(cells, "cells"), keep).select(
+        *[F.col(c).alias(f"cell {c}") for c in MIXED_BY], F.col("chance").alias("probability"))
+    placed = [F.col(c).eqNullSafe(F.col(f"cell {c}")) for c in MIXED_BY]
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return described.join(F.broadcast(table), placed).drop("s", "l", "t").where(draw < F.col("probability"))
+    return described.join(chances, placed).drop(*[f"cell {c}" for c in MIXED_BY]).where(draw < F.col("probability"))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
