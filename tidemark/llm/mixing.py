@@ -131,18 +131,18 @@ def rake(cells: DataFrame, keep: float, rounds: int = 30, close: float = 1e-3) -
     expected words have the target shares. No probability passes 1: a category with
     too few words for its share is kept whole as far as the other targets allow.
     Every step is a grouped sum joined back, so the number of categories has no
-    limit. Ends when no probability changes by more than ``close`` in a round.
+    limit. Ends when a round moves no more than ``close`` of all words in or out.
     """
-    wanted = keep * cells.agg(F.sum("n")).first()[0]
+    whole = cells.agg(F.sum("n")).first()[0]
     cells = cells.withColumn("chance", F.lit(keep))
     for _ in range(rounds):
         cells = cells.withColumn("before", F.col("chance"))
         for c in MIXED_BY:
             now = cells.groupBy(F.col(f"{c} key").alias("of")).agg(F.sum(F.col("n") * F.col("chance")).alias("now"))
-            factor = F.when(F.col("now") > 0, F.col(f"{c} share") * wanted / F.col("now")).otherwise(1.0)
+            factor = F.when(F.col("now") > 0, F.col(f"{c} share") * (keep * whole) / F.col("now")).otherwise(1.0)
             cells = materialize(cells.join(now, F.col(f"{c} key").eqNullSafe(F.col("of")))
                                 .withColumn("chance", F.least(F.lit(1.0), F.col("chance") * factor)).drop("of", "now"), "cells")
-        if cells.agg(F.max(F.abs(F.col("chance") - F.col("before")))).first()[0] <= close:
+        if cells.agg(F.sum(F.col("n") * F.abs(F.col("chance") - F.col("before")))).first()[0] <= close * whole:
             break
     return cells.drop("before")
 
