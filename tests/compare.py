@@ -22,6 +22,8 @@ def _norm(v):
         return int(v) if v == v.to_integral_value() else round(float(v), 6)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v

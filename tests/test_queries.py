@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.compare import diff, duckdb_rows, spark_rows
-from tidemark.plans import changelog, events, merging, quality, resample, source
+from tidemark.plans import changelog, events, matches, medals, merging, quality, resample, source
 
 CASES = [
     (events.merge_events_change_log, events.MERGE_EVENTS_CHANGE_LOG_SQL),
@@ -41,6 +41,8 @@ CASES = [
     (quality.duplicate_bronze_keys, quality.DUPLICATE_BRONZE_KEYS_SQL),
     (quality.check_player_references, quality.CHECK_PLAYER_REFERENCES_SQL),
     (quality.check_medal_references, quality.CHECK_MEDAL_REFERENCES_SQL),
+    (matches.build_match_table, matches.BUILD_MATCH_TABLE_SQL),
+    (medals.report_medal_holders_by_month, medals.REPORT_MEDAL_HOLDERS_BY_MONTH_SQL),
     (resample.project_restamp, resample.PROJECT_RESTAMP_SQL),
     (resample.assign_next_ids, resample.ASSIGN_NEXT_IDS_SQL),
 ]
