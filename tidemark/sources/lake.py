@@ -38,6 +38,8 @@ _VERSION = re.compile(r"^v(\d{6})$")
 LAYOUT_FILE = "_layout.json"
 VERSION_FILE = "_version.json"
 VERSION_PROPERTY = "tidemark.version"
+# Version folders that this process has written: the only ones it may delete.
+written_here: set[str] = set()
 
 
 def _layout_path(table_root: str) -> str:
@@ -129,7 +131,9 @@ def latest_complete(spark: SparkSession, table_root: str) -> str | None:
 def next_version_path(spark: SparkSession, table_root: str) -> str:
     """A fresh version folder, numbered after every existing one (complete or not)."""
     numbers = [n for n, _, _ in versions(spark, table_root)]
-    return f"{table_root}/v{(max(numbers) + 1 if numbers else 1):06d}"
+    path = f"{table_root}/v{(max(numbers) + 1 if numbers else 1):06d}"
+    written_here.add(path)
+    return path
 
 
 def register_existing(spark: SparkSession, namespace: str, table: str, table_root: str) -> bool:
