@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests.test_parts import ROW, T, changes, files, rows, table
 from tidemark.plans import lake as jobs
 from tidemark.plans.expiry import expire_versions
@@ -43,3 +45,8 @@ def test_refresh_writes_only_parts_with_changes(spark):
     assert len(before & after) == 1  # matches 10 to 19
     assert refresh_from_snapshot(spark, *where, snapshot, "idLobbyGame").isEmpty()
     assert lake.current_location(spark, *where[:2]) == version
+
+
+def test_a_part_is_named_by_the_last_two_folders_of_its_file(spark):
+    paths = spark.createDataFrame([("file:/lake/a%20b/v000002/_part=-3/part-0.parquet",), ("s3://b/t/v1/_part=__HIVE_DEFAULT_PARTITION__/x",)], "p string")
+    assert [r[0] for r in paths.select(lake.folder_of(F.col("p"))).collect()] == ["v000002/_part=-3", "v1/_part=__HIVE_DEFAULT_PARTITION__"]
