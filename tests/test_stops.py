@@ -10,8 +10,10 @@ from tidemark.session import fresh_run_root, table_path
 from tidemark.sources import batches, lake, storage
 from tidemark.sources.csv import read_text_fields, scan_csv_typed, write_csv
 from tidemark.streaming.apply import run_stream_apply
+from tidemark.streaming.dedupe import run_first_deliveries
 from tidemark.streaming.land import land_micro_batch
 from tidemark.streaming.sources import change_stream
+from tidemark.streaming.volume import run_hourly_volume
 
 ROW = "id bigint, dtCreatedAt string, Op string"
 
@@ -129,3 +131,22 @@ def test_rows_set_aside_are_counted(spark, tmp_path):
     counted = Observation()
     assert len(quarantine_null_key_changes(spark, str(tmp_path), counted).collect()) == 1
     assert counted.get == {"set_aside": 1}
+
+
+@pytest.mark.parametrize("max_bytes, micro_batches", [(1, 5), (1 << 20, 1)])
+def test_small_batches_share_a_micro_batch(spark, max_bytes, micro_batches):
+    root = fresh_run_root(spark, "t-small-batches")
+    for hour in range(10, 15):
+        change = spark.createDataFrame([(hour % 2, 1, "2024-06-20 10:00:00", "a", "I")], "g bigint, p bigint, dtCreatedAt string, v string, Op string")
+        write_csv(change.coalesce(1), f"{root}/raw/cdc/src/2024-06-20 {hour}_00_00.csv")
+    schema = spark.createDataFrame([], "g bigint, p bigint, dtCreatedAt timestamp_ntz, v string").schema
+
+    def stream():
+        return change_stream(spark, root, "src", schema, max_bytes=max_bytes)
+
+    counted = run_hourly_volume(spark, stream(), f"{root}/volume", f"{root}/c1")
+    assert [r["row_count"] for r in counted.collect()] == [5]
+    first = run_first_deliveries(spark, stream(), ["g", "p"], f"{root}/first", f"{root}/c2")
+    assert {r["g"]: r["sourceFile"][-23:-4] for r in first.collect()} == {0: "2024-06-20 10_00_00", 1: "2024-06-20 11_00_00"}
+    for out in ("volume", "first"):
+        assert len([d for d in storage.list_dirs(spark, f"{root}/{out}") if d.startswith("batch=")]) == micro_batches
