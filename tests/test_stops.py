@@ -150,3 +150,15 @@ def test_small_batches_share_a_micro_batch(spark, max_bytes, micro_batches):
     assert {r["g"]: r["sourceFile"][-23:-4] for r in first.collect()} == {0: "2024-06-20 10_00_00", 1: "2024-06-20 11_00_00"}
     for out in ("volume", "first"):
         assert len([d for d in storage.list_dirs(spark, f"{root}/{out}") if d.startswith("batch=")]) == micro_batches
+
+
+def test_the_change_folder_is_listed_once(spark):
+    root = fresh_run_root(spark, "t-listed-once")
+    for name in ("2024-06-20 10_00_00", "2024-06-20 11_00_00", "copy"):
+        land(spark, root, name, [(1, 1, "2024-06-20 10:00:00", name[11:13], "I")])
+    write_csv(spark.range(1), f"{root}/raw/cdc/src/stray.csv")  # other columns: reading it would fail
+    schema = spark.createDataFrame([], "g bigint, p bigint, dtCreatedAt timestamp_ntz, v string").schema
+    for after, want in ((None, ["10", "11"]),):
+        log = batches.scan_change_log(spark, root, "src", schema, after=after)
+        assert "InMemoryFileIndex(1 paths)" in log._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["v"] for r in log.collect()) == want

@@ -104,20 +104,21 @@ def scan_change_log(spark: SparkSession, root: str, table: str, schema: StructTy
     """Read the table's change batches with the table schema plus the change code.
 
     Files not named as batch times are skipped before reading. With ``after``
-    (a time), only batches later than it are read: the file list is filtered
-    before the scan, so earlier batches cost nothing. Rows get ``sourceFile``
+    (a time), only batches later than it are read: Spark lists the folder once and
+    drops the other files by their paths, so earlier batches aren't opened. Rows get ``sourceFile``
     (the batch's path under ``root``), ``partFile`` (the file in it) and ``batchTime``. Without ``multi_line`` large
     files are split over tasks, but no value may hold a newline.
     """
     base = root.rstrip("/")
-    # The list of batch files is metadata (one row per file), read on the driver as any file scan does.
-    paths = [r["path"] for r in batch_files(spark, base, table, after).select("path").collect()]
+    folder = f"{base}/{change_folder(table)}"
     names = schema.fieldNames() + [op_col]
-    if not paths:
+    if not storage.exists(spark, folder):
         empty = spark.createDataFrame([], StructType(list(schema.fields)).add(op_col, "string"))
         return empty.withColumns({FILE_COL: F.lit(None).cast("string"), PART_FILE_COL: F.lit(None).cast("string"),
                                   BATCH_TIME_COL: F.lit(None).cast("timestamp_ntz")})
-    text = read_text_fields(spark, [f"{base}/{p}" for p in paths], names, multi_line)
+    landed = batch_time_from_path(F.col("_metadata.file_path"))
+    text = read_text_fields(spark, folder, names, multi_line, nested=True)
+    text = text.where(landed.isNotNull() if after is None else landed > F.lit(after).cast("timestamp_ntz"))
     located = text.withColumn(FILE_COL, F.col("_metadata.file_path"))
     typed = apply_types(located, schema)
     # The batch's path under the root: a batch folder's part files all map to the folder.
