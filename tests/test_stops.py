@@ -158,7 +158,7 @@ def test_the_change_folder_is_listed_once(spark):
         land(spark, root, name, [(1, 1, "2024-06-20 10:00:00", name[11:13], "I")])
     write_csv(spark.range(1), f"{root}/raw/cdc/src/stray.csv")  # other columns: reading it would fail
     schema = spark.createDataFrame([], "g bigint, p bigint, dtCreatedAt timestamp_ntz, v string").schema
-    for after, want in ((None, ["10", "11"]),):
+    for after, want in ((None, ["10", "11"]), ("2024-06-20 10:00:00", ["11"])):
         log = batches.scan_change_log(spark, root, "src", schema, after=after)
         assert "InMemoryFileIndex(1 paths)" in log._jdf.queryExecution().executedPlan().toString()
         assert sorted(r["v"] for r in log.collect()) == want
