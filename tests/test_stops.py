@@ -162,3 +162,11 @@ def test_the_change_folder_is_listed_once(spark):
         log = batches.scan_change_log(spark, root, "src", schema, after=after)
         assert "InMemoryFileIndex(1 paths)" in log._jdf.queryExecution().executedPlan().toString()
         assert sorted(r["v"] for r in log.collect()) == want
+
+
+def test_no_file_of_a_dataset_has_too_many_rows_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.sources.csv.ROWS_PER_FILE", 10)
+    root = fresh_run_root(spark, "t-rows-per-file")
+    write_csv(spark.range(25).coalesce(1), root)
+    read = batches.read_text_fields(spark, root, ["id"])
+    assert len(read.inputFiles()) == 3 and read.distinct().count() == 25
