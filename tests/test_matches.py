@@ -5,7 +5,7 @@ from math import log
 
 import numpy as np
 
-from tidemark.plans.matches import match_table, player_ratings
+from tidemark.plans.matches import dealt_by, match_table, player_ratings
 
 ROW = """idLobbyGame bigint, idPlayer bigint, flWinner int, qtKill int, qtRoundsPlayed int, descMapName string, dtCreatedAt timestamp_ntz"""
 T = dt.datetime(2024, 3, 4)
@@ -51,3 +51,14 @@ def test_ratings_equal_a_plain_fit(spark):
 
 def test_no_decided_match_gives_no_ratings(spark):
     assert player_ratings(spark.createDataFrame([(1, 1, 1, None, None, None, None)], ROW)).isEmpty()
+
+
+def test_joins_on_the_kept_order_shuffle_only_the_other_side(spark):
+    sides = spark.range(1000).selectExpr("id % 7 AS idPlayer", "id AS idLobbyGame")
+    strengths = spark.createDataFrame([(player, 1.0) for player in range(7)], "idPlayer bigint, strength double")
+    with dealt_by(sides, "idPlayer") as kept:
+        joined = kept.join(strengths.hint("merge"), "idPlayer")
+        assert len(joined.collect()) == 1000
+        final = joined._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+        assert final.count("ENSURE_REQUIREMENTS") == 1  # a shuffle for the join
+    assert not kept.is_cached

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import log
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +81,17 @@ FROM p LEFT JOIN m USING (idLobbyGame) GROUP BY idLobbyGame
 """
 
 
+@contextmanager
+def dealt_by(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """The rows shuffled and sorted by the column once and kept by the executors: joins on it inside the block move only the other side."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = rows.repartition(partitions, column).sortWithinPartitions(column).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def fit_strengths(sides: DataFrame, tolerance: float = 2.5e-3, rounds: int = 200) -> DataFrame:
     """(idPlayer, strength) from (idLobbyGame, idPlayer, side), with both sides in every match.
 
@@ -86,12 +100,19 @@ def fit_strengths(sides: DataFrame, tolerance: float = 2.5e-3, rounds: int = 200
     their squares: a convex sum with one minimum. It is found by conjugate gradients,
     scaled by each player's number of matches. A round sums over the players of each
     match, then over the matches of each player; nothing but totals reaches the driver.
+    The sides are kept in both orders, so a round shuffles only these sums.
 
     The second derivative is at least 1 in every direction, so no strength is further
     from its exact value than the length of the gradient, which ends at ``tolerance``.
     """
+    with dealt_by(sides, PLAYER) as by_player, dealt_by(sides, MATCH) as by_match:
+        return descend(by_player, by_match, tolerance, rounds)
+
+
+def descend(by_player: DataFrame, by_match: DataFrame, tolerance: float, rounds: int) -> DataFrame:
+    """The strengths that ``fit_strengths`` describes, from the same sides in two orders."""
     # Before the first round all chances are a half.
-    state = materialize(sides.groupBy(PLAYER).agg((-F.sum("side") / 2.0).alias("slope"), (1 + F.count("*") / 4.0).alias("scale"))
+    state = materialize(by_player.groupBy(PLAYER).agg((-F.sum("side") / 2.0).alias("slope"), (1 + F.count("*") / 4.0).alias("scale"))
                         .withColumns({"strength": F.lit(0.0), "before": F.lit(0.0), "step": F.lit(0.0)}), "strengths")
     slope, scaled, before, step = F.col("slope"), F.col("slope") / F.col("scale"), F.col("before"), F.col("step")
     for _ in range(rounds):
@@ -104,13 +125,13 @@ def fit_strengths(sides: DataFrame, tolerance: float = 2.5e-3, rounds: int = 200
         if turn * total.along >= total.new:  # wouldn't go down
             turn = 0.0
         onward = state.withColumn("step", turn * step - scaled)
-        leads = materialize(sides.join(onward, PLAYER).groupBy(MATCH).agg(
+        leads = materialize(by_player.join(onward, PLAYER).groupBy(MATCH).agg(
             F.sum(F.col("side") * F.col("strength")).alias("lead"), F.sum(F.col("side") * step).alias("gain")), "leads")
         # A quarter bounds the logistic curve's second derivative, so a step never goes too far.
         bend = total.size - 2 * turn * total.across + turn ** 2 * total.last + leads.agg(F.sum(F.col("gain") * F.col("gain"))).first()[0] / 4
         far = (total.new - turn * total.along) / bend
         surprise = 1 / (1 + F.exp(F.col("lead") + far * F.col("gain")))
-        pull = (sides.join(leads.select(MATCH, surprise.alias("surprise")), MATCH)
+        pull = (by_match.join(leads.select(MATCH, surprise.alias("surprise")), MATCH)
                 .groupBy(PLAYER).agg(F.sum(F.col("side") * F.col("surprise")).alias("pull")))
         moved = F.col("strength") + far * step
         state = materialize(onward.join(pull, PLAYER).select(
