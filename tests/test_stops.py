@@ -170,3 +170,21 @@ def test_no_file_of_a_dataset_has_too_many_rows_for_one_task(spark, monkeypatch)
     write_csv(spark.range(25).coalesce(1), root)
     read = batches.read_text_fields(spark, root, ["id"])
     assert len(read.inputFiles()) == 3 and read.distinct().count() == 25
+
+
+def test_contents_seen_before_a_restart_are_remembered_without_state(spark):
+    root = fresh_run_root(spark, "t-seen")
+    schema = spark.createDataFrame([], "g bigint, p bigint, dtCreatedAt timestamp_ntz, v string").schema
+
+    def run():
+        found = run_first_deliveries(spark, change_stream(spark, root, "src", schema), ["g", "v"], f"{root}/first", f"{root}/c")
+        return {(r["g"], r["v"]): r["sourceFile"][-12:-4] for r in found.collect()}
+
+    land(spark, root, "2024-06-20 11_00_00", [(1, 1, None, "a", "I"), (1, 2, None, "a", "I"), (2, 1, None, None, "I")])
+    assert run() == {(1, "a"): "11_00_00", (2, None): "11_00_00"}
+    # One repeats a content seen before, one lands late with an earlier delivery.
+    land(spark, root, "2024-06-20 12_00_00", [(1, 1, None, "a", "I"), (3, 1, None, "c", "I")])
+    land(spark, root, "2024-06-20 10_00_00", [(2, 1, None, None, "I")])
+    assert run() == {(1, "a"): "11_00_00", (2, None): "10_00_00", (3, "c"): "12_00_00"}
+    assert run() == {(1, "a"): "11_00_00", (2, None): "10_00_00", (3, "c"): "12_00_00"}
+    assert not storage.exists(spark, f"{root}/c/state")
