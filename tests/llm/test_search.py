@@ -4,10 +4,12 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, ODD, documents, prose
-from tidemark.llm.bm25 import search
+from tidemark.llm.bm25 import Queries, Shard, read_postings, search
 
 
 def terms(text):
@@ -42,3 +44,12 @@ def test_empty_tables(spark):
     queries = spark.createDataFrame([(1, "river")], "query_id long, text string")
     assert search(spark.createDataFrame([], DOCUMENTS), queries).count() == 0
     assert search(documents(spark, ["river"]), queries.limit(0)).count() == 0
+
+
+def test_bounds_are_few_beside_the_postings_they_may_save():
+    texts = [" ".join(f"w{(7 * k + j * j) % 5000}" for j in range(100)) for k in range(1024)]
+    found = read_postings(pa.array(texts))
+    terms = np.unique(found.term)
+    one = Queries(np.array([1]), terms, np.ones(len(terms)), np.array([0, len(terms)]), np.arange(len(terms)), 100.0, np.zeros(1))
+    shard = Shard(np.arange(len(texts)), found, one)
+    assert 0 < 3 * len(shard.top_term) < len(shard.term)
