@@ -56,6 +56,14 @@ def test_a_merge_writes_only_the_parts_that_change(spark):
     assert lake.current_location(spark, *where[:2]) == version and files(spark, "few") == after
 
 
+def test_a_table_created_in_place_is_not_shuffled(spark):
+    held = spark.range(0, 300, 1, 3).selectExpr("id % 2 AS idLobbyGame", "id AS idPlayer")
+    root = f"{fresh_run_root(spark, 't-parts')}/placed"
+    assert lake.create_table_if_absent(held, "tparts", "placed", root, part_by="idLobbyGame", parts=2, in_place=True)
+    by_file = spark.table("tparts.placed").groupBy(F.input_file_name()).agg(F.min("idPlayer"), F.max("idPlayer"), F.count("*"))
+    assert sorted(r[1:] for r in by_file.collect()) == [(k, k + 98, 50) for k in (0, 1, 100, 101, 200, 201)]
+
+
 @pytest.mark.parametrize("layout", [{"part_by": "idLobbyGame", "parts": 3}, {"bucket_by": ["idLobbyGame", "idPlayer"], "buckets": 2}, {}])
 def test_a_stop_before_the_switch_repeats_nothing_in_a_new_session(spark, monkeypatch, layout):
     name = f"stop{len(layout)}{layout.get('buckets', '')}"

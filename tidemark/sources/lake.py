@@ -155,7 +155,7 @@ def register_existing(spark: SparkSession, namespace: str, table: str, table_roo
 
 def create_table_if_absent(df: DataFrame, namespace: str, table: str, table_root: str,
                            bucket_by: Sequence[str] = (), buckets: int | None = None, part_by: str | None = None,
-                           parts: int | None = None) -> bool:
+                           parts: int | None = None, in_place: bool = False) -> bool:
     """Ensure the namespace, then save ``df`` as the table only if it does not exist yet.
 
     An existing table, in the catalog or as complete files under
@@ -163,8 +163,9 @@ def create_table_if_absent(df: DataFrame, namespace: str, table: str, table_root
     forgot it). With ``bucket_by`` the table is hash-bucketed on those columns
     into ``buckets`` buckets (default: the session's shuffle partitions). With
     ``part_by`` it is cut into about ``parts`` ranges of equal width of that whole-number
-    column (same default); later rows may add ranges. Every later version keeps the
-    layout. Returns True when the table was created.
+    column (same default); later rows may add ranges. With ``in_place`` each task writes the rows
+    it holds into their parts: that may give a file for each part and task, but a large table
+    isn't shuffled. Every later version keeps the layout. Returns True when the table was created.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
@@ -175,7 +176,7 @@ def create_table_if_absent(df: DataFrame, namespace: str, table: str, table_root
         ranges = choose_ranges(df, part_by, parts or default)
         _write_layout(spark, table_root, {"part_by": part_by, "width": ranges.width, "schema": df.schema.jsonValue()})
     if part_by:
-        rewrite_parts(spark, namespace, table, table_root, None, lambda _: df)
+        rewrite_parts(spark, namespace, table, table_root, None, lambda _: df, in_order=in_place)
         return True
     if bucket_by:
         buckets = buckets or default

@@ -35,7 +35,7 @@ def choose_ranges(df: DataFrame, column: str, parts: int) -> Ranges:
 def write_parts(df: DataFrame, ranges: Ranges, path: str, in_order: bool = False) -> None:
     """Write each row into its part's folder; a part with many rows is written by several tasks.
 
-    Rows are brought together by part first, unless they already are (``in_order``).
+    Rows are brought together by part first, unless they are to be written by the tasks that hold them (``in_order``).
     """
     numbered = df.select(*ranges.schema.names).withColumn(PART, ranges.number())
     (numbered if in_order else numbered.hint("rebalance", PART)).write.partitionBy(PART).mode("errorifexists").parquet(path)
